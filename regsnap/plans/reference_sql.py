@@ -21,11 +21,12 @@ def reference_sql() -> dict[str, str]:
     """Query name -> full DuckDB SQL."""
     if not SQL_DIR.exists():
         return {}
-    prefix = _read("_silver").strip().rstrip(",")
+    prefix = _read("_silver").strip()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
-        body = path.read_text().strip()
-        out[path.stem] = f"{prefix},\n{body}" if body.upper().startswith("Q AS") else body
+        # A body either continues the shared WITH list (", name AS (...) SELECT ...")
+        # or is the final SELECT.
+        out[path.stem] = f"{prefix}\n{path.read_text().strip()}"
     return out
