@@ -9,7 +9,7 @@ supports it) and never crosses into Python workers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A ';' is a separator only when an even number of quotes follows it on the
@@ -42,7 +42,35 @@ def unquote(field: Column | str) -> Column:
 
 def _unquote_expr(f: Column) -> Column:
     body = F.substring(f, F.lit(2), F.length(f) - F.lit(2))
-    return F.when(f.rlike('^".*"$'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+
+
+PARTS = "_parts"
+
+
+def with_parts(df: DataFrame, *keep: str, line: str = "line") -> DataFrame:
+    """Keep ``keep`` columns and add the line's raw fields as ``_parts``.
+
+    The split runs once per line in its own projection; field expressions
+    built on ``F.col(PARTS)`` then only index into the array (Catalyst does
+    not merge a projection whose non-trivial result is used several times).
+    """
+    return df.select(*keep, split_line(line).alias(PARTS))
+
+
+def parts() -> Column:
+    return F.col(PARTS)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass ``df``'s rows through a one-row generator so its expressions run once per row.
+
+    A filter on a parsed column would otherwise be pushed below the parsing
+    projection with the (regex) split inlined once per reference; a filter
+    on a generator's output stays above the generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def all_fields(line: Column | str) -> Column:

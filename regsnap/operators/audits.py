@@ -27,15 +27,16 @@ AMOUNT_LIKE = r"^[0-9.]*[0-9],[0-9]{2}$"
 
 def leading_space_names(lines: DataFrame, dataset: str, name_position: int) -> DataFrame:
     """Input rows whose raw name field begins with a space or tab, repeats included."""
-    parts = fx.split_line("line")
+    parts = fx.parts()
     name = fx.raw_field(parts, name_position)
-    return lines.select(
+    rows = fx.with_parts(lines, "source_file", "line_no").select(
         F.lit(dataset).alias("dataset"),
         "source_file",
         "line_no",
         fx.digits_to_long(fx.field(parts, 1)).alias("cnpj"),
         name.alias("raw_name"),
-    ).where(F.col("raw_name").rlike(r"^[ \t]"))
+    )
+    return fx.evaluate_once(rows).where(F.col("raw_name").rlike(r"^[ \t]"))
 
 
 def names_with_quotes(companies: DataFrame) -> DataFrame:
@@ -49,15 +50,16 @@ def names_with_quotes(companies: DataFrame) -> DataFrame:
 
 def merged_field_lines(company_lines: DataFrame) -> DataFrame:
     """Lines a backslash-escaping reader would merge, and names already holding ``";"``."""
-    parts = fx.split_line("line")
+    parts = fx.parts()
     backslash = F.exists(parts, lambda f: f.rlike(BACKSLASH_BEFORE_QUOTE))
     name = fx.strip_leading(fx.field(parts, 2))
     reason = F.when(backslash, F.lit("backslash_before_quote")).when(
         name.contains('";"'), F.lit("separator_in_name")
     )
-    return company_lines.select("source_file", "line_no", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    rows = fx.with_parts(company_lines, "source_file", "line_no", "line").select(
+        "source_file", "line_no", "line", reason.alias("reason")
     )
+    return fx.evaluate_once(rows).where(F.col("reason").isNotNull())
 
 
 def shifted_columns(company_lines: DataFrame) -> DataFrame:
@@ -101,9 +103,9 @@ def split_merged_names(companies: DataFrame) -> DataFrame:
 
 def unreadable_amounts(company_lines: DataFrame) -> DataFrame:
     """Distinct non-empty capital texts silver cannot read as an amount, with row counts."""
-    raw = fx.field(fx.split_line("line"), 5)
+    raw = fx.field(fx.parts(), 5)
     return (
-        company_lines.select(raw.alias("raw_value"))
+        fx.evaluate_once(fx.with_parts(company_lines).select(raw.alias("raw_value")))
         .where(F.col("raw_value").isNotNull() & fx.parse_amount(F.col("raw_value")).isNull())
         .groupBy("raw_value")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -120,14 +122,14 @@ def unreadable_file_months(lines: DataFrame) -> DataFrame:
 
 def key_faults(lines: DataFrame, dataset: str) -> DataFrame:
     """Count of raw keys that are missing, not digits, or not eight digits long."""
-    key = fx.field(fx.split_line("line"), 1)
+    key = fx.field(fx.parts(), 1)
     fault = (
         F.when(key.isNull(), F.lit("missing"))
         .when(~key.rlike(fx.DIGITS_PATTERN), F.lit("not_digits"))
         .when(F.length(key) != 8, F.lit("wrong_length"))
     )
     return (
-        lines.select(fault.alias("fault"))
+        fx.evaluate_once(fx.with_parts(lines).select(fault.alias("fault")))
         .where(F.col("fault").isNotNull())
         .groupBy("fault")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -172,7 +174,7 @@ def _reasons(*checks: tuple[Column, str]) -> Column:
 
 def validate_company_lines(company_lines: DataFrame) -> DataFrame:
     """Every company line with its list of problems; accepted when the list is empty."""
-    parts = fx.split_line("line")
+    parts = fx.parts()
     n = F.size(parts)
     key = fx.field(parts, 1)
     capital = fx.field(parts, 5)
@@ -185,21 +187,22 @@ def validate_company_lines(company_lines: DataFrame) -> DataFrame:
             (month.isNull(), "invalid:data_origem_arquivo"),
         )
     )
-    return company_lines.select(
+    checked = fx.with_parts(company_lines, "source_file", "line_no", "line", "landed_at").select(
         "source_file",
         "line_no",
         "line",
         "landed_at",
         fx.digits_to_long(key).alias("cnpj"),
         reasons.alias("reasons"),
-    ).select(
+    )
+    return fx.evaluate_once(checked).select(
         "source_file", "line_no", "line", "landed_at", "cnpj", (F.size("reasons") == 0).alias("accepted"), "reasons"
     )
 
 
 def validate_partner_lines(partner_lines: DataFrame) -> DataFrame:
     """Every partner line with its list of problems; an empty name is not a problem."""
-    parts = fx.split_line("line")
+    parts = fx.parts()
     n = F.size(parts)
     key = fx.field(parts, 1)
     kind = fx.field(parts, 2)
@@ -214,13 +217,14 @@ def validate_partner_lines(partner_lines: DataFrame) -> DataFrame:
             (month.isNull(), "invalid:data_origem_arquivo"),
         )
     )
-    return partner_lines.select(
+    checked = fx.with_parts(partner_lines, "source_file", "line_no", "line", "landed_at").select(
         "source_file",
         "line_no",
         "line",
         "landed_at",
         fx.digits_to_long(key).alias("cnpj"),
         reasons.alias("reasons"),
-    ).select(
+    )
+    return fx.evaluate_once(checked).select(
         "source_file", "line_no", "line", "landed_at", "cnpj", (F.size("reasons") == 0).alias("accepted"), "reasons"
     )

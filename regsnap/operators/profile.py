@@ -144,9 +144,10 @@ def null_counts(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
 
 def snapshot_counts(lines: DataFrame, tokens: list[str]) -> DataFrame:
     """Per dataset and file month: files, rows, distinct (file, line) and distinct keys."""
-    key = fx.digits_to_long(fx.field(fx.split_line("line"), 1))
+    key = fx.digits_to_long(fx.field(fx.parts(), 1))
     return (
-        lines.select(
+        fx.with_parts(lines, "source_file", "line_no")
+        .select(
             fx.dataset_token("source_file", tokens).alias("dataset"),
             fx.file_month("source_file").alias("snapshot_month"),
             "source_file",

@@ -29,8 +29,9 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
     digits become NULL, names lose leading spaces and tabs only, capital is a
     decimal-comma amount.  Columns named in ``keep`` are passed through first.
     """
-    parts = fx.split_line("line")
-    return lines.select(
+    split = fx.with_parts(lines, *keep, "source_file")
+    parts = fx.parts()
+    typed = split.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
         fx.file_month("source_file").alias("data_origem_arquivo"),
@@ -41,12 +42,14 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
         fx.parse_amount(fx.field(parts, 5)).alias("capital_social"),
         fx.digits_to_int(fx.field(parts, 6)).alias("cod_porte"),
     )
+    return fx.evaluate_once(typed)
 
 
 def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver partner rows; the document is kept exactly as read."""
-    parts = fx.split_line("line")
-    return lines.select(
+    split = fx.with_parts(lines, *keep, "source_file")
+    parts = fx.parts()
+    typed = split.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
         fx.file_month("source_file").alias("data_origem_arquivo"),
@@ -56,12 +59,13 @@ def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...]
         fx.field(parts, 4).alias("documento_socio"),
         fx.digits_to_int(fx.field(parts, 5)).alias("codigo_qualificacao_socio"),
     )
+    return fx.evaluate_once(typed)
 
 
 def parse_establishments(lines: DataFrame) -> DataFrame:
     """Silver establishment rows: key, branch number, check digits, head-office flag, trade name."""
-    parts = fx.split_line("line")
-    return lines.select(
+    parts = fx.parts()
+    typed = fx.with_parts(lines, "source_file").select(
         fx.file_month("source_file").alias("data_origem_arquivo"),
         fx.digits_to_long(fx.field(parts, 1)).alias("cnpj"),
         fx.field(parts, 2).alias("cnpj_ordem"),
@@ -69,6 +73,7 @@ def parse_establishments(lines: DataFrame) -> DataFrame:
         fx.digits_to_int(fx.field(parts, 4)).alias("matriz_filial"),
         fx.strip_leading(fx.field(parts, 5)).alias("nome_fantasia"),
     )
+    return fx.evaluate_once(typed)
 
 
 def lookup_codes(code_lines: DataFrame) -> DataFrame:
@@ -77,20 +82,21 @@ def lookup_codes(code_lines: DataFrame) -> DataFrame:
     Only each kind's latest snapshot month counts.  A code listed on several
     lines takes the non-NULL label of its highest line number.
     """
-    parts = fx.split_line("line")
+    parts = fx.parts()
     kind = None
     for token, name in L.LOOKUP_KINDS.items():
         cond = fx.base_name("source_file").contains(token)
         kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
     raw_code = fx.raw_field(parts, 1)
-    rows = code_lines.select(
+    rows = fx.with_parts(code_lines, "source_file", "line_no").select(
         kind.alias("kind"),
         fx.file_month("source_file").alias("month"),
         F.col("line_no"),
         F.when(raw_code.rlike(fx.DIGITS_PATTERN), raw_code.try_cast("int")).alias("code"),
         raw_code.rlike(fx.DIGITS_PATTERN).alias("code_ok"),
         fx.trim_blank(fx.field(parts, 2)).alias("label"),
-    ).where(F.col("kind").isNotNull() & F.col("month").isNotNull() & F.col("code_ok"))
+    )
+    rows = fx.evaluate_once(rows).where(F.col("kind").isNotNull() & F.col("month").isNotNull() & F.col("code_ok"))
     # Code lists are small and do not grow with the data; a window per kind is fine.
     latest = rows.withColumn("latest", F.max("month").over(Window.partitionBy("kind"))).where(
         F.col("month") == F.col("latest")

@@ -57,7 +57,7 @@ def filter_companies(spark: SparkSession, tables_dir: str, column: str = "cod_po
 def search_establishment_names(spark: SparkSession, tables_dir: str, text: str = "RA", n: int = 100) -> DataFrame:
     """Up to 100 distinct establishment trade names containing a text, in order."""
     lines = ctx.establishment_lines(spark, tables_dir)
-    names = lines.select(fx.raw_field(fx.split_line("line"), 5).alias("nome_fantasia"))
+    names = fx.with_parts(lines).select(fx.raw_field(fx.parts(), 5).alias("nome_fantasia"))
     return P.search_names(names, "nome_fantasia", text, n)
 
 

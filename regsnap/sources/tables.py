@@ -34,8 +34,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw ``*_lines`` table: one row per line of a landed file."""
-    return read_table(spark, tables_dir, name).select(*[f.name for f in LINES_SCHEMA.fields])
+    """A raw ``*_lines`` table: one row per line of a landed file.
+
+    Parsing lines is CPU-bound.  When the table is so small that the scan
+    yields fewer splits than the cluster has cores, its rows are spread
+    over all cores first; at scale the files already give many more splits
+    than cores and the table is read as it lies.
+    """
+    df = read_table(spark, tables_dir, name).select(*[f.name for f in LINES_SCHEMA.fields])
+    return spread_small(df)
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_landed_text(spark: SparkSession, folder: str, token: str, encoding: str = "UTF-8") -> DataFrame:
