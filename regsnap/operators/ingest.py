@@ -11,7 +11,6 @@ returns one status row per item.  No payload passes through the driver.
 from __future__ import annotations
 
 import os
-import shutil
 import urllib.error
 import urllib.request
 import uuid
@@ -211,6 +210,10 @@ def snapshot_manifest(
 
 
 # --- executor-side file work -------------------------------------------------------------
+#
+# Task closures below reference only the standard library, pyarrow and their own
+# variables, so tasks need nothing of this package importable.  Paths may be local
+# paths or any URI pyarrow's file systems understand (file://, hdfs://, s3://, ...).
 
 FETCH_SCHEMA = "month string, archive string, url string, path string, status string, http_status int, bytes bigint, error string"
 EXTRACT_SCHEMA = "archive string, month string, member string, file_name string, status string, lines bigint, bytes bigint"
@@ -219,31 +222,53 @@ COPY_SCHEMA = "file_name string, status string, bytes bigint"
 _CHUNK = 1 << 20
 
 
+def _filesystem(root: str):
+    """(file system, path inside it) for a local path or URI; runs on executors."""
+    from pyarrow import fs as pafs
+
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    if root.startswith("file:"):
+        root = root[len("file:") :]
+    return pafs.LocalFileSystem(), os.path.abspath(root)
+
+
 def _fetch_partition(dest: str, opener=None):
-    # Executor closures reference only the standard library and their own
-    # variables, so tasks need nothing of this package importable.
-    local_dest = dest[len("file:") :] if dest.startswith("file:") else dest
+    filesystem = _filesystem
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import posixpath
+
+        from pyarrow import fs as pafs
+
+        fs, root = filesystem(dest)
         open_url = opener or urllib.request.urlopen
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                folder = os.path.join(local_dest, row.month)
-                target = os.path.join(folder, f"{row.archive}.zip")
+                folder = posixpath.join(root, row.month)
+                target = posixpath.join(folder, f"{row.archive}.zip")
+                tmp = f"{target}.{uuid.uuid4().hex}.part"
                 status, code, size, error = "ok", None, None, None
                 try:
-                    os.makedirs(folder, exist_ok=True)
-                    tmp = f"{target}.{uuid.uuid4().hex}.part"
+                    fs.create_dir(folder, recursive=True)
+                    size = 0
+                    head = b""
                     with open_url(row.url) as resp:
                         code = getattr(resp, "status", None) or 200
-                        with open(tmp, "wb") as fh:
-                            shutil.copyfileobj(resp, fh, _CHUNK)
-                    size = os.path.getsize(tmp)
-                    if zipfile.is_zipfile(tmp):
-                        os.replace(tmp, target)
+                        with fs.open_output_stream(tmp) as fh:
+                            while True:
+                                buf = resp.read(_CHUNK)
+                                if not buf:
+                                    break
+                                if size == 0:
+                                    head = buf[:4]
+                                fh.write(buf)
+                                size += len(buf)
+                    if head.startswith(b"PK"):
+                        fs.move(tmp, target)
                     else:
-                        os.remove(tmp)
+                        fs.delete_file(tmp)
                         status = "bad_zip"
                 except urllib.error.HTTPError as exc:
                     code = exc.code
@@ -256,6 +281,8 @@ def _fetch_partition(dest: str, opener=None):
                     status, error = "not_found", str(exc)
                 except Exception as exc:  # transport failures are reported, not raised
                     status, error = "download_error", f"{type(exc).__name__}: {exc}"
+                if status != "ok" and fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+                    fs.delete_file(tmp)
                 out.append((row.month, row.archive, row.url, target if status == "ok" else None, status, code, size, error))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
 
@@ -267,7 +294,8 @@ def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = Non
 
     One status row per archive: ok, not_found, bad_request, unauthorized,
     forbidden, http_error, bad_zip or download_error.  Each task streams its
-    archives to storage; a partial download never carries the final name.
+    archives to storage in chunks; a partial download never carries the
+    final name.
     """
     n = parallelism or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return manifest.select("month", "archive", "url").repartition(n, "url").mapInPandas(
@@ -276,36 +304,39 @@ def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = Non
 
 
 def _extract_partition(dest: str):
-    local_dest = dest[len("file:") :] if dest.startswith("file:") else dest
+    filesystem = _filesystem
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        root = os.path.realpath(local_dest)
-        os.makedirs(root, exist_ok=True)
+        import posixpath
+
+        fs, root = filesystem(dest)
+        fs.create_dir(root, recursive=True)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
+                src_fs, src_path = filesystem(row.path)
                 try:
-                    with zipfile.ZipFile(row.path[5:] if row.path.startswith("file:") else row.path) as zf:
+                    with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
                         for info in zf.infolist():
                             if info.is_dir():
                                 continue
                             name = info.filename
                             landed = f"{name}_{row.month}.csv"
-                            target = os.path.realpath(os.path.join(root, landed))
+                            target = posixpath.normpath(posixpath.join(root, landed))
                             unsafe = (
                                 name.startswith("/")
                                 or "\\" in name
                                 or ".." in name.split("/")
-                                or not target.startswith(root + os.sep)
+                                or not target.startswith(root.rstrip("/") + "/")
                             )
                             if unsafe:
                                 out.append((row.path, row.month, name, landed, "unsafe_name", None, None))
                                 continue
-                            os.makedirs(os.path.dirname(target), exist_ok=True)
+                            fs.create_dir(posixpath.dirname(target), recursive=True)
                             tmp = f"{target}.{uuid.uuid4().hex}.part"
                             lines = size = 0
                             last = b"\n"
-                            with zf.open(info) as src, open(tmp, "wb") as fh:
+                            with zf.open(info) as src, fs.open_output_stream(tmp) as fh:
                                 while True:
                                     buf = src.read(_CHUNK)
                                     if not buf:
@@ -316,9 +347,10 @@ def _extract_partition(dest: str):
                                     last = buf[-1:]
                             if size and last != b"\n":
                                 lines += 1
-                            os.replace(tmp, target)
+                            fs.move(tmp, target)
                             out.append((row.path, row.month, name, landed, "ok", lines, size))
-                except zipfile.BadZipFile:
+                except (zipfile.BadZipFile, ValueError):
+                    # pyarrow reports a seek before the start of a tiny file as ValueError.
                     out.append((row.path, row.month, None, None, "bad_zip", None, None))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in EXTRACT_SCHEMA.split(", ")])
 
@@ -339,27 +371,38 @@ def extract_archives(archives: DataFrame, dest: str, parallelism: int | None = N
 
 
 def _copy_partition(source_dir: str, dest_dir: str):
-    src_root = source_dir[len("file:") :] if source_dir.startswith("file:") else source_dir
-    dst_root = dest_dir[len("file:") :] if dest_dir.startswith("file:") else dest_dir
+    filesystem = _filesystem
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(dst_root, exist_ok=True)
+        import posixpath
+
+        from pyarrow import fs as pafs
+
+        src_fs, src_root = filesystem(source_dir)
+        dst_fs, dst_root = filesystem(dest_dir)
+        dst_fs.create_dir(dst_root, recursive=True)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                target = os.path.join(dst_root, row.file_name)
-                if os.path.exists(target):
+                target = posixpath.join(dst_root, row.file_name)
+                if dst_fs.get_file_info(target).type != pafs.FileType.NotFound:
                     out.append((row.file_name, "skipped", None))
                     continue
-                src = os.path.join(src_root, row.file_name)
-                if not os.path.exists(src):
+                src = posixpath.join(src_root, row.file_name)
+                if src_fs.get_file_info(src).type == pafs.FileType.NotFound:
                     out.append((row.file_name, "missing_source", None))
                     continue
                 tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with open(src, "rb") as fi, open(tmp, "wb") as fo:
-                    shutil.copyfileobj(fi, fo, _CHUNK)
-                os.replace(tmp, target)
-                out.append((row.file_name, "copied", os.path.getsize(target)))
+                size = 0
+                with src_fs.open_input_stream(src) as fi, dst_fs.open_output_stream(tmp) as fo:
+                    while True:
+                        buf = fi.read(_CHUNK)
+                        if not buf:
+                            break
+                        fo.write(buf)
+                        size += len(buf)
+                dst_fs.move(tmp, target)
+                out.append((row.file_name, "copied", size))
             yield pd.DataFrame(out, columns=["file_name", "status", "bytes"])
 
     return run
