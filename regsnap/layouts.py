@@ -37,10 +37,35 @@ ESTABLISHMENTS = "estabelecimentos"
 # The single masked document the registry gives every foreign partner.
 FOREIGN_DOCUMENT = "***999999**"
 
+# Positional all-text layouts of the raw files: field names in file order.
+COMPANY_RAW_FIELDS = [
+    "cnpj",
+    "razao_social",
+    "natureza_juridica",
+    "qualificao_responsavel",
+    "capital_social",
+    "cod_porte",
+    "localizacao",
+]
+PARTNER_RAW_FIELDS = [
+    "cnpj",
+    "tipo_socio",
+    "nome_socio",
+    "documento_socio",
+    "codigo_qualificacao_socio",
+    "cnpj_seg_num",
+    "documento_co_responsavel",
+    "nome_co_responsavel",
+    "codigo_qualificacao_co_responsavel",
+    "id_registro_co_responsavel",
+]
+ESTABLISHMENT_RAW_FIELDS = ["cnpj", "cnpj_ordem", "cnpj_dv", "matriz_filial", "nome_fantasia"]
+CODE_RAW_FIELDS = ["code", "label"]
+
 # Fields per raw line.
-COMPANY_FIELDS = 7
-PARTNER_FIELDS = 10
-ESTABLISHMENT_FIELDS = 5
+COMPANY_FIELDS = len(COMPANY_RAW_FIELDS)
+PARTNER_FIELDS = len(PARTNER_RAW_FIELDS)
+ESTABLISHMENT_FIELDS = len(ESTABLISHMENT_RAW_FIELDS)
 
 # Published table names.
 SILVER_COMPANIES_TABLE = "tbl_slv_empresas"

@@ -22,6 +22,18 @@ def _as_of(as_of: str | dt.date) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
+def raw_records(lines: DataFrame, layout: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines read with a fixed positional all-text layout: one string column per field.
+
+    Quotes are removed and ``""`` undoubled; empty and missing trailing
+    fields are NULL; extra fields are ignored.  ``keep`` columns (and
+    ``source_file``) are passed through.
+    """
+    split = fx.with_parts(lines, *keep, "source_file")
+    parts = fx.parts()
+    return split.select(*keep, "source_file", *[fx.field(parts, i + 1).alias(name) for i, name in enumerate(layout)])
+
+
 def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver company rows: key, name, codes, capital, size class, months.
 
@@ -29,49 +41,47 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
     digits become NULL, names lose leading spaces and tabs only, capital is a
     decimal-comma amount.  Columns named in ``keep`` are passed through first.
     """
-    split = fx.with_parts(lines, *keep, "source_file")
-    parts = fx.parts()
-    typed = split.select(
+    raw = raw_records(lines, L.COMPANY_RAW_FIELDS, keep)
+    typed = raw.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
         fx.file_month("source_file").alias("data_origem_arquivo"),
-        fx.digits_to_long(fx.field(parts, 1)).alias("cnpj"),
-        fx.strip_leading(fx.field(parts, 2)).alias("razao_social"),
-        fx.digits_to_int(fx.field(parts, 3)).alias("natureza_juridica"),
-        fx.digits_to_int(fx.field(parts, 4)).alias("qualificao_responsavel"),
-        fx.parse_amount(fx.field(parts, 5)).alias("capital_social"),
-        fx.digits_to_int(fx.field(parts, 6)).alias("cod_porte"),
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        fx.strip_leading(F.col("razao_social")).alias("razao_social"),
+        fx.digits_to_int(F.col("natureza_juridica")).alias("natureza_juridica"),
+        fx.digits_to_int(F.col("qualificao_responsavel")).alias("qualificao_responsavel"),
+        fx.parse_amount(F.col("capital_social")).alias("capital_social"),
+        fx.digits_to_int(F.col("cod_porte")).alias("cod_porte"),
     )
     return fx.evaluate_once(typed)
 
 
 def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Silver partner rows; the document is kept exactly as read."""
-    split = fx.with_parts(lines, *keep, "source_file")
-    parts = fx.parts()
-    typed = split.select(
+    """Silver partner rows; the document is kept exactly as read, fields 6-10 are not output."""
+    raw = raw_records(lines, L.PARTNER_RAW_FIELDS, keep)
+    typed = raw.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
         fx.file_month("source_file").alias("data_origem_arquivo"),
-        fx.digits_to_long(fx.field(parts, 1)).alias("cnpj"),
-        fx.digits_to_int(fx.field(parts, 2)).alias("tipo_socio"),
-        fx.strip_leading(fx.field(parts, 3)).alias("nome_socio"),
-        fx.field(parts, 4).alias("documento_socio"),
-        fx.digits_to_int(fx.field(parts, 5)).alias("codigo_qualificacao_socio"),
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        fx.digits_to_int(F.col("tipo_socio")).alias("tipo_socio"),
+        fx.strip_leading(F.col("nome_socio")).alias("nome_socio"),
+        F.col("documento_socio"),
+        fx.digits_to_int(F.col("codigo_qualificacao_socio")).alias("codigo_qualificacao_socio"),
     )
     return fx.evaluate_once(typed)
 
 
 def parse_establishments(lines: DataFrame) -> DataFrame:
     """Silver establishment rows: key, branch number, check digits, head-office flag, trade name."""
-    parts = fx.parts()
-    typed = fx.with_parts(lines, "source_file").select(
+    raw = raw_records(lines, L.ESTABLISHMENT_RAW_FIELDS)
+    typed = raw.select(
         fx.file_month("source_file").alias("data_origem_arquivo"),
-        fx.digits_to_long(fx.field(parts, 1)).alias("cnpj"),
-        fx.field(parts, 2).alias("cnpj_ordem"),
-        fx.field(parts, 3).alias("cnpj_dv"),
-        fx.digits_to_int(fx.field(parts, 4)).alias("matriz_filial"),
-        fx.strip_leading(fx.field(parts, 5)).alias("nome_fantasia"),
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        F.col("cnpj_ordem"),
+        F.col("cnpj_dv"),
+        fx.digits_to_int(F.col("matriz_filial")).alias("matriz_filial"),
+        fx.strip_leading(F.col("nome_fantasia")).alias("nome_fantasia"),
     )
     return fx.evaluate_once(typed)
 
