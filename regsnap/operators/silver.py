@@ -41,7 +41,11 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
     digits become NULL, names lose leading spaces and tabs only, capital is a
     decimal-comma amount.  Columns named in ``keep`` are passed through first.
     """
-    raw = raw_records(lines, L.COMPANY_RAW_FIELDS, keep)
+    return type_companies(raw_records(lines, L.COMPANY_RAW_FIELDS, keep), as_of, keep)
+
+
+def type_companies(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type an all-text company record (``source_file`` plus the positional fields)."""
     typed = raw.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
@@ -58,7 +62,11 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
 
 def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver partner rows; the document is kept exactly as read, fields 6-10 are not output."""
-    raw = raw_records(lines, L.PARTNER_RAW_FIELDS, keep)
+    return type_partners(raw_records(lines, L.PARTNER_RAW_FIELDS, keep), as_of, keep)
+
+
+def type_partners(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type an all-text partner record (``source_file`` plus the positional fields)."""
     typed = raw.select(
         *keep,
         _as_of(as_of).alias("data_carga_dados"),
