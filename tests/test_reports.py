@@ -61,3 +61,16 @@ def test_graph_jobs_on_real_edges(spark, sf_medium):
     assert groups == components(edges)
     owners = {(r.cnpj, r.ultimate_owner): r.depth for r in report_jobs.ultimate_owners(spark, sf_medium).collect()}
     assert owners == top_owners(edges)
+
+
+def test_shifted_columns_come_from_a_trailing_backslash(spark, sf_medium):
+    from regsnap.operators import audits as A
+
+    lines = ctx.company_lines(spark, sf_medium)
+    shifted = A.shifted_columns(lines).collect()
+    assert shifted
+    for r in shifted:
+        assert '\\";' in r.line
+        assert r.read_qualificao_responsavel is not None
+    merged = {(r.source_file, r.line_no) for r in A.merged_field_lines(lines).where("reason = 'backslash_before_quote'").collect()}
+    assert {(r.source_file, r.line_no) for r in shifted} <= merged
