@@ -63,14 +63,19 @@ def parts() -> Column:
     return F.col(PARTS)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, outside: tuple[str, ...] = ()) -> DataFrame:
     """Pass ``df``'s rows through a one-row generator so its expressions run once per row.
 
     A filter on a parsed column would otherwise be pushed below the parsing
     projection with the (regex) split inlined once per reference; a filter
-    on a generator's output stays above the generator.
+    on a generator's output stays above the generator.  Columns named in
+    ``outside`` are cheap (not built from the split) and pass beside the
+    generator, so filters on them still reach below the split, down to the
+    scan.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    inner = [c for c in df.columns if c not in outside]
+    out = df.select(*outside, F.inline(F.array(F.struct(*inner))))
+    return out.select(*df.columns)
 
 
 def all_fields(line: Column | str) -> Column:

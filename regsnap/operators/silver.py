@@ -12,12 +12,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from regsnap import layouts as L
 from regsnap.functions import fields as fx
 
 
+# Columns taken from the file name and the run, not from the line: month
+# filters on them are applied before any line is split.
+PROVENANCE = ("data_carga_dados", "data_origem_arquivo")
+
+
 def _as_of(as_of: str | dt.date) -> Column:
     return F.lit(str(as_of)).cast("date")
 
@@ -57,7 +61,7 @@ def type_companies(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] =
         fx.parse_amount(F.col("capital_social")).alias("capital_social"),
         fx.digits_to_int(F.col("cod_porte")).alias("cod_porte"),
     )
-    return fx.evaluate_once(typed)
+    return fx.evaluate_once(typed, outside=PROVENANCE)
 
 
 def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -77,7 +81,7 @@ def type_partners(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] =
         F.col("documento_socio"),
         fx.digits_to_int(F.col("codigo_qualificacao_socio")).alias("codigo_qualificacao_socio"),
     )
-    return fx.evaluate_once(typed)
+    return fx.evaluate_once(typed, outside=PROVENANCE)
 
 
 def parse_establishments(lines: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def parse_establishments(lines: DataFrame) -> DataFrame:
         fx.digits_to_int(F.col("matriz_filial")).alias("matriz_filial"),
         fx.strip_leading(F.col("nome_fantasia")).alias("nome_fantasia"),
     )
-    return fx.evaluate_once(typed)
+    return fx.evaluate_once(typed, outside=("data_origem_arquivo",))
 
 
 def lookup_codes(code_lines: DataFrame) -> DataFrame:
@@ -115,10 +119,9 @@ def lookup_codes(code_lines: DataFrame) -> DataFrame:
         fx.trim_blank(fx.field(parts, 2)).alias("label"),
     )
     rows = fx.evaluate_once(rows).where(F.col("kind").isNotNull() & F.col("month").isNotNull() & F.col("code_ok"))
-    # Code lists are small and do not grow with the data; a window per kind is fine.
-    latest = rows.withColumn("latest", F.max("month").over(Window.partitionBy("kind"))).where(
-        F.col("month") == F.col("latest")
-    )
+    # One row per kind (three kinds), so the latest-month side is broadcast.
+    newest = rows.groupBy("kind").agg(F.max("month").alias("month"))
+    latest = rows.join(F.broadcast(newest), ["kind", "month"])
     return latest.groupBy("kind", "code").agg(
         F.max_by("label", F.when(F.col("label").isNotNull(), F.col("line_no"))).alias("label")
     )
