@@ -222,19 +222,24 @@ COPY_SCHEMA = "file_name string, status string, bytes bigint"
 _CHUNK = 1 << 20
 
 
-def _filesystem(root: str):
-    """(file system, path inside it) for a local path or URI; runs on executors."""
-    from pyarrow import fs as pafs
+def _filesystem_resolver():
+    """A function mapping a local path or URI to (file system, path); defined per call so
+    task closures carry it by value."""
 
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    return pafs.LocalFileSystem(), os.path.abspath(root)
+    def resolve(root: str):
+        from pyarrow import fs as pafs
+
+        if "://" in root:
+            return pafs.FileSystem.from_uri(root)
+        if root.startswith("file:"):
+            root = root[len("file:") :]
+        return pafs.LocalFileSystem(), os.path.abspath(root)
+
+    return resolve
 
 
 def _fetch_partition(dest: str, opener=None):
-    filesystem = _filesystem
+    filesystem = _filesystem_resolver()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
@@ -304,7 +309,7 @@ def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = Non
 
 
 def _extract_partition(dest: str):
-    filesystem = _filesystem
+    filesystem = _filesystem_resolver()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
@@ -371,7 +376,7 @@ def extract_archives(archives: DataFrame, dest: str, parallelism: int | None = N
 
 
 def _copy_partition(source_dir: str, dest_dir: str):
-    filesystem = _filesystem
+    filesystem = _filesystem_resolver()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
