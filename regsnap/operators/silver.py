@@ -1,9 +1,10 @@
 """Typing raw landed lines into the silver tables.
 
-Each function takes a lines DataFrame ``(source_file, line_no, landed_at,
-line)`` and returns one typed row per input line.  All of it is narrow
+The parsers take a lines DataFrame ``(source_file, line_no, landed_at,
+line)`` and return one typed row per input line.  They are narrow
 (``select`` only): no shuffle, one pass, and Catalyst prunes every column the
-caller does not use.
+caller does not use.  Only the code lists are aggregated (latest month per
+kind, one label per code).
 """
 
 from __future__ import annotations
