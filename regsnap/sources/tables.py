@@ -119,3 +119,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def save_table(
+    df: DataFrame,
+    name: str,
+    database: str = "registry",
+    partition_by: list[str] | None = None,
+    bucket_by: list[str] | None = None,
+    buckets: int = 64,
+    mode: str = "overwrite",
+    fmt: str = "parquet",
+) -> str:
+    """Save ``df`` as a catalog table ``database.name``, creating the namespace if absent.
+
+    Partitioned tables are written with dynamic partition overwrite, so a
+    rerun replaces only the partitions present in ``df``.  ``bucket_by``
+    hash-clusters each partition's files by those columns (sorted within a
+    bucket), so later aggregations and joins on them over this table read
+    co-located data instead of shuffling it.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    exists = spark.catalog.tableExists(name, database)
+    if exists and partition_by and mode == "overwrite":
+        # Replace only the partitions being written; the table keeps its layout.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            df.write.insertInto(qualified, overwrite=True)
+        finally:
+            spark.conf.set(setting, previous)
+        return qualified
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    writer.saveAsTable(qualified)
+    return qualified
+
+
+def scan_table(spark: SparkSession, name: str, database: str = "registry") -> DataFrame:
+    """A catalog table by qualified name."""
+    return spark.table(f"`{database}`.`{name}`")
