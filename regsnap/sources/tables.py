@@ -142,7 +142,7 @@ def save_table(
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
-    exists = spark.catalog.tableExists(name, database)
+    exists = spark.catalog.tableExists(f"{database}.{name}")
     if exists and partition_by and mode == "overwrite":
         # Replace only the partitions being written; the table keeps its layout.
         setting = "spark.sql.sources.partitionOverwriteMode"
