@@ -20,7 +20,7 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"regsnap-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"regsnap-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = QUERIES[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
