@@ -77,12 +77,23 @@ def test_jdbc_round_trip_keeps_values_and_nulls(spark, sf_small):
 
 def test_history_extended_month_by_month_equals_full_build(spark, sf_small):
     ctx.ensure_checkpoint_dir(spark)
-    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF)
+    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF).cache()
     full = rows_of(H.company_history(deduped))
-    built = rows_of(table_jobs.company_history(spark, sf_small))
-    assert built == full
-    # A rerun extends nothing.
+    table = tempfile.mkdtemp(prefix="history-", dir="/tmp") + "/history"
+    months = sorted(r[0] for r in deduped.select("data_origem_arquivo").distinct().collect())
+    for m in months:
+        table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(m)), table, str(m))
+    assert rows_of(table_jobs.read_history(spark, table)) == full
+    # Closed versions were only ever added: one folder per month that closed some.
+    closed = os.listdir(table + "/state=closed")
+    assert all(name.startswith("step=") for name in closed)
+    # Rerunning a month changes nothing.
+    table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(months[-1])), table, str(months[-1]))
+    assert rows_of(table_jobs.read_history(spark, table)) == full
+    # The job builds the same table in one pass, and a rerun keeps it.
     assert rows_of(table_jobs.company_history(spark, sf_small)) == full
+    assert rows_of(table_jobs.company_history(spark, sf_small)) == full
+    deduped.unpersist()
 
 
 def test_current_state_merge_is_order_insensitive_and_idempotent(spark, sf_small):
