@@ -61,8 +61,23 @@ def stream_lines(spark: SparkSession, folder: str, fmt: str = "parquet", token:
     return reader.schema(io.LINES_SCHEMA).parquet(folder)
 
 
-def _run(writer, available_now: bool = True):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, available_now: bool = True, spark: SparkSession | None = None, state_partitions: int | None = None):
+    """Start a query; stateful ones fix their state-store partition count at first start.
+
+    ``state_partitions`` (default: the cluster's cores) is applied through
+    the session setting only while the query starts, since a started query
+    keeps its own copy of the settings and its checkpoint records the count.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get(setting)
+        spark.conf.set(setting, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        if spark is not None:
+            spark.conf.set(setting, previous)
     if available_now:
         query.awaitTermination()
     return query
@@ -112,7 +127,13 @@ def _latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataF
 
 
 def stream_partner_counts(
-    spark: SparkSession, source: DataFrame, table: str, checkpoint: str, as_of: str, available_now: bool = True
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    checkpoint: str,
+    as_of: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Running partner rows and distinct named partners per company and month.
 
@@ -129,7 +150,7 @@ def stream_partner_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_log_writer(table))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, spark, state_partitions)
 
 
 def read_partner_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -140,7 +161,14 @@ def read_partner_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def stream_fetch_status(spark: SparkSession, source: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def stream_fetch_status(
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+):
     """Latest download status per archive url, kept up to date as attempts are logged."""
     classified = I.classify_attempts(source)
     status = classified.groupBy("url").agg(
@@ -153,7 +181,7 @@ def stream_fetch_status(spark: SparkSession, source: DataFrame, table: str, chec
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_log_writer(table))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, spark, state_partitions)
 
 
 def read_fetch_status(spark: SparkSession, table: str) -> DataFrame:
