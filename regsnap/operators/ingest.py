@@ -302,7 +302,7 @@ def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = Non
     archives to storage in chunks; a partial download never carries the
     final name.
     """
-    n = parallelism or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = parallelism or manifest.sparkSession.sparkContext.defaultParallelism
     return manifest.select("month", "archive", "url").repartition(n, "url").mapInPandas(
         _fetch_partition(dest, opener), FETCH_SCHEMA
     )
@@ -369,7 +369,7 @@ def extract_archives(archives: DataFrame, dest: str, parallelism: int | None = N
     the folder is refused and reported.  Archives are spread over tasks; each
     member is streamed to a temporary name and renamed when complete.
     """
-    n = parallelism or int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = parallelism or archives.sparkSession.sparkContext.defaultParallelism
     return archives.select("path", "month").repartition(n, "path").mapInPandas(
         _extract_partition(dest), EXTRACT_SCHEMA
     ).withColumnRenamed("path", "archive")
@@ -419,7 +419,7 @@ def copy_files(plan: DataFrame, source_dir: str, dest_dir: str, parallelism: int
     A name already present in the destination is skipped, so a rerun after a
     stop copies only what is still missing.
     """
-    n = parallelism or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = parallelism or plan.sparkSession.sparkContext.defaultParallelism
     return plan.select("file_name").repartition(n, "file_name").mapInPandas(
         _copy_partition(source_dir, dest_dir), COPY_SCHEMA
     )
