@@ -47,10 +47,12 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def spread_small(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame over all cores when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access read the table as it lies
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_landed_text(spark: SparkSession, folder: str, token: str, encoding: str = "UTF-8") -> DataFrame:
