@@ -70,24 +70,38 @@ def column_domains(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def sorted_domain(companies: DataFrame, n: int = 100) -> DataFrame:
-    """First ``n`` distinct values of chosen columns in sort order, ranked from 1."""
-    specs: list[tuple[str, Column]] = [
-        ("natureza_juridica", F.col("natureza_juridica").asc_nulls_first()),
-        ("qualificao_responsavel", F.col("qualificao_responsavel").asc_nulls_first()),
-        ("cod_porte", F.col("cod_porte").asc_nulls_first()),
-        ("capital_social", F.col("capital_social").asc_nulls_first()),
-        ("cnpj", F.col("cnpj").desc_nulls_last()),
-    ]
-    parts = []
-    for name, order in specs:
-        top = companies.select(name).distinct().orderBy(order).limit(n)
-        ranked = top.select(
-            F.lit(name).alias("column_name"),
-            F.row_number().over(Window.orderBy(order)).cast("int").alias("rank"),
-            fx.as_text(F.col(name)).alias("value"),
+    """First ``n`` distinct values of chosen columns in sort order, ranked from 1.
+
+    One scan: each row contributes one (column, sort key, text) entry per
+    column; codes and capital sort ascending with NULL first, the key
+    descending with NULL last.  The per-column limit is applied before the
+    shuffle (group limit), so only ``n`` entries per column and task move.
+    """
+    ascending = ["natureza_juridica", "qualificao_responsavel", "cod_porte", "capital_social"]
+    entries = []
+    for name in ascending:
+        v = F.col(name)
+        entries.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.when(v.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("nulls"),
+                v.cast("decimal(38,2)").alias("key"),
+                fx.as_text(v).alias("value"),
+            )
         )
-        parts.append(ranked)
-    return _union(parts)
+    key = F.col("cnpj")
+    entries.append(
+        F.struct(
+            F.lit("cnpj").alias("column_name"),
+            F.when(key.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("nulls"),
+            (-key.cast("decimal(38,2)")).alias("key"),
+            fx.as_text(key).alias("value"),
+        )
+    )
+    distinct = companies.select(F.inline(F.array(*entries))).distinct()
+    w = Window.partitionBy("column_name").orderBy("nulls", "key")
+    ranked = distinct.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("column_name", "rank", "value")
 
 
 def masked_document_counts(partners: DataFrame) -> DataFrame:
