@@ -51,3 +51,20 @@ def test_scan_inferred_reads_positional_columns(spark):
     df = landed.scan_inferred(spark, folder, L.COMPANIES_TOKEN)
     assert df.columns[:7] == [f"_c{i}" for i in range(7)]
     assert df.count() == len(COMPANY_ROWS)
+
+
+def test_latin1_files_decode_to_the_same_rows(spark):
+    utf8 = write_landing(COMPANY_ROWS)
+    latin = tempfile.mkdtemp(prefix="landing-latin1-", dir="/tmp")
+    for name in os.listdir(utf8):
+        text = open(os.path.join(utf8, name), encoding="utf-8").read()
+        with open(os.path.join(latin, name), "w", encoding="iso-8859-1") as fh:
+            fh.write(text)
+    expected = typed_rows(S.parse_companies(io.read_landed_text(spark, utf8, L.COMPANIES_TOKEN), "2025-01-31"))
+    via_lines = S.parse_companies(io.read_landed_text(spark, latin, L.COMPANIES_TOKEN, encoding="ISO-8859-1"), "2025-01-31")
+    via_csv = S.type_companies(
+        landed.scan_typed(spark, latin, L.COMPANIES_TOKEN, L.COMPANY_RAW_FIELDS, encoding="ISO-8859-1"), "2025-01-31"
+    )
+    assert typed_rows(via_lines) == expected
+    assert typed_rows(via_csv) == expected
+    assert "JOÃO;FILHOS" in {r.razao_social for r in via_lines.collect()}
