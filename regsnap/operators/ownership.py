@@ -96,7 +96,9 @@ def ultimate_owners(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Breadth-first expansion from all companies at once: the frontier holds
     (start, node, depth) pairs first reached in the previous round; pairs
     already reached are dropped, so cycles end the walk.  A top owner is a
-    node without an owner of its own.
+    node without an owner of its own.  Rounds equal the longest ownership
+    chain; each joins only the new frontier with the edge list, so no round
+    pairs more than (frontier x owners per company) rows.
     """
     e = edges.where(F.col("owned") != F.col("owner")).select("owned", "owner").distinct().checkpoint()
     has_owner = e.select(F.col("owned").alias("node")).distinct()

@@ -90,3 +90,16 @@ def test_edges_from_partner_rows(spark):
     ]
     partners = spark.createDataFrame(rows, "data_origem_arquivo date, cnpj bigint, tipo_socio int, documento_socio string")
     assert [tuple(r) for r in O.ownership_edges(partners, "2025-01-01").collect()] == [(5, 7)]
+
+
+def test_long_chain_and_wide_holding(spark):
+    # Made-up graph: a 25-company chain ending in a cycle, and one holding owning 200 companies.
+    chain = [(i, i + 1) for i in range(1000, 1024)] + [(1024, 1020)]
+    holding = [(2000 + i, 1999) for i in range(200)]
+    edges = chain + holding
+    df = spark.createDataFrame(edges, "owned bigint, owner bigint")
+    got_groups = {r.cnpj: (r.group_id, r.group_size) for r in O.connected_groups(df).collect()}
+    assert got_groups == components(edges)
+    got_owners = {(r.cnpj, r.ultimate_owner): r.depth for r in O.ultimate_owners(df).collect()}
+    assert got_owners == top_owners(edges)
+    assert all(owner == 1999 for _, owner in got_owners)
