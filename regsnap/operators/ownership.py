@@ -9,6 +9,8 @@ and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,14 @@ def ownership_edges(partners: DataFrame, month: str) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected groups of the undirected graph: ``(cnpj, group_id, group_size)``.
 
     Min-label propagation with pointer jumping: every round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease, so the loop ends; pointer jumping makes
-    long chains converge in a logarithmic number of rounds.
+    label.  Labels only decrease, so the loop runs until a round changes
+    nothing (no round cap that could cut a result short); pointer jumping
+    makes long chains converge in a logarithmic number of rounds.
     """
     und = (
         edges.select(F.col("owned").alias("src"), F.col("owner").alias("dst"))
@@ -56,7 +59,7 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
     )
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_neighbours = und.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -90,22 +93,25 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
 
 
-def ultimate_owners(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def ultimate_owners(edges: DataFrame) -> DataFrame:
     """For each owned company: every top owner reachable upwards, with the shortest depth.
 
     Breadth-first expansion from all companies at once: the frontier holds
     (start, node, depth) pairs first reached in the previous round; pairs
-    already reached are dropped, so cycles end the walk.  A top owner is a
-    node without an owner of its own.  Rounds equal the longest ownership
-    chain; each joins only the new frontier with the edge list, so no round
-    pairs more than (frontier x owners per company) rows.
+    already reached are dropped, so cycles end the walk and the loop stops
+    when a round reaches nothing new.  A top owner is a node without an owner
+    of its own.  Rounds equal the longest ownership chain; each joins only
+    the new frontier with the edge list, and each round's new pairs are
+    checkpointed once and never rewritten.
     """
     e = edges.where(F.col("owned") != F.col("owner")).select("owned", "owner").distinct().checkpoint()
     has_owner = e.select(F.col("owned").alias("node")).distinct()
-    frontier = e.select(F.col("owned").alias("start"), F.col("owner").alias("node"), F.lit(1).alias("depth"))
-    reached = frontier.checkpoint()
-    frontier = reached
-    for _ in range(max_rounds):
+    frontier = e.select(
+        F.col("owned").alias("start"), F.col("owner").alias("node"), F.lit(1).alias("depth")
+    ).checkpoint()
+    parts = [frontier]
+    while True:
+        reached = reduce(lambda a, b: a.unionByName(b), parts)
         step = (
             frontier.join(e.withColumnRenamed("owned", "node"), "node")
             .select("start", F.col("owner").alias("node"), (F.col("depth") + 1).alias("depth"))
@@ -115,7 +121,8 @@ def ultimate_owners(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         new = step.join(reached.select("start", "node"), ["start", "node"], "left_anti").checkpoint()
         if new.limit(1).count() == 0:
             break
-        reached = reached.unionByName(new).checkpoint()
+        parts.append(new)
         frontier = new
+    reached = reduce(lambda a, b: a.unionByName(b), parts)
     tops = reached.join(has_owner, "node", "left_anti")
     return tops.select(F.col("start").alias("cnpj"), F.col("node").alias("ultimate_owner"), F.col("depth").cast("int"))
