@@ -101,3 +101,36 @@ def test_fetch_status_stream_matches_batch(spark):
     assert got == {"Empresas0.zip": ("not_found", 3, True), "Socios0.zip": ("bad_zip", 2, False)}
     batch = {r.url.rsplit("/", 1)[-1]: (r.status, r.attempts, r.ever_ok) for r in I.fetch_status(fetches).collect()}
     assert got == batch
+
+
+def test_landing_folder_jobs_resume_as_files_arrive(spark):
+    import os
+
+    from regsnap.plans import stream_jobs
+    from regsnap.sources import tables as io
+
+    lines = made_up_partner_files(spark).collect()
+    run = tempfile.mkdtemp(prefix="landing-stream-", dir="/tmp")
+    landing, lake = f"{run}/landing", f"{run}/lake"
+    os.makedirs(landing)
+
+    def land_text(name):
+        rows = sorted((r for r in lines if r.source_file.endswith(name)), key=lambda r: r.line_no)
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("".join(r.line + "\n" for r in rows))
+
+    land_text("S.SOCIOCSV_2024-11.csv")
+    stream_jobs.stream_silver_from_landing(spark, landing, lake, "partners", AS_OF)
+    stream_jobs.stream_partner_counts_from_landing(spark, landing, lake, AS_OF)
+    land_text("S.SOCIOCSV_2024-12.csv")
+    land_text("S.SOCIOCSV_2024-10.csv")
+    silver = stream_jobs.stream_silver_from_landing(spark, landing, lake, "partners", AS_OF)
+    counts = stream_jobs.stream_partner_counts_from_landing(spark, landing, lake, AS_OF)
+    batch = S.parse_partners(io.read_landed_text(spark, landing, "SOCIOCSV"), AS_OF)
+    assert rows_of(silver) == rows_of(batch)
+    expected = rows_of(
+        batch.where("cnpj IS NOT NULL AND data_origem_arquivo IS NOT NULL")
+        .groupBy("cnpj", "data_origem_arquivo")
+        .agg(F.count(F.lit(1)).alias("partner_rows"), F.count_distinct("nome_socio").alias("named_partners"))
+    )
+    assert rows_of(counts) == expected
