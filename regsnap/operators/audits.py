@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from regsnap import layouts as L
 from regsnap.functions import fields as fx
+from regsnap.operators import silver as S
 
 # Characters that appear when UTF-8 text was decoded as Windows-1252 and
 # encoded again: the C1 range as mapped by Windows-1252.
@@ -172,14 +173,33 @@ def _reasons(*checks: tuple[Column, str]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(label)) for c, label in checks])))
 
 
-def validate_company_lines(company_lines: DataFrame) -> DataFrame:
-    """Every company line with its list of problems; accepted when the list is empty."""
-    parts = fx.parts()
-    n = F.size(parts)
-    key = fx.field(parts, 1)
-    capital = fx.field(parts, 5)
+PROVENANCE_COLUMNS = ("source_file", "line_no", "line", "landed_at")
+DEFAULT_AS_OF = "2025-01-31"
+
+
+def _checked(raw: DataFrame, reasons: Column, silver: list[Column]) -> DataFrame:
+    checked = raw.select(
+        *PROVENANCE_COLUMNS,
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        reasons.alias("reasons"),
+        F.struct(*silver).alias("silver"),
+    )
+    return fx.evaluate_once(checked).select(
+        *PROVENANCE_COLUMNS, "cnpj", (F.size("reasons") == 0).alias("accepted"), "reasons", "silver"
+    )
+
+
+def validate_company_lines(company_lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every company line with its list of problems; accepted when the list is empty.
+
+    The same single pass over the line also types it, in the ``silver``
+    struct, so accepted rows are written to silver without splitting the
+    line again.
+    """
+    raw = S.raw_records(company_lines, L.COMPANY_RAW_FIELDS, ("line_no", "line", "landed_at"), count_fields=True)
+    key, capital = F.col("cnpj"), F.col("capital_social")
     month = fx.file_month("source_file")
-    reasons = F.when(n < L.COMPANY_FIELDS, F.array(F.lit("too_few_fields"))).otherwise(
+    reasons = F.when(F.col("field_count") < L.COMPANY_FIELDS, F.array(F.lit("too_few_fields"))).otherwise(
         _reasons(
             (key.isNull(), "missing:cnpj"),
             (key.isNotNull() & ~key.rlike(fx.DIGITS_PATTERN), "invalid:cnpj"),
@@ -187,28 +207,18 @@ def validate_company_lines(company_lines: DataFrame) -> DataFrame:
             (month.isNull(), "invalid:data_origem_arquivo"),
         )
     )
-    checked = fx.with_parts(company_lines, "source_file", "line_no", "line", "landed_at").select(
-        "source_file",
-        "line_no",
-        "line",
-        "landed_at",
-        fx.digits_to_long(key).alias("cnpj"),
-        reasons.alias("reasons"),
-    )
-    return fx.evaluate_once(checked).select(
-        "source_file", "line_no", "line", "landed_at", "cnpj", (F.size("reasons") == 0).alias("accepted"), "reasons"
-    )
+    return _checked(raw, reasons, S.company_columns(as_of))
 
 
-def validate_partner_lines(partner_lines: DataFrame) -> DataFrame:
-    """Every partner line with its list of problems; an empty name is not a problem."""
-    parts = fx.parts()
-    n = F.size(parts)
-    key = fx.field(parts, 1)
-    kind = fx.field(parts, 2)
-    document = fx.field(parts, 4)
+def validate_partner_lines(partner_lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every partner line with its list of problems; an empty name is not a problem.
+
+    Like the company check, the line is typed in the same pass (``silver``).
+    """
+    raw = S.raw_records(partner_lines, L.PARTNER_RAW_FIELDS, ("line_no", "line", "landed_at"), count_fields=True)
+    key, kind, document = F.col("cnpj"), F.col("tipo_socio"), F.col("documento_socio")
     month = fx.file_month("source_file")
-    reasons = F.when(n < 5, F.array(F.lit("too_few_fields"))).otherwise(
+    reasons = F.when(F.col("field_count") < 5, F.array(F.lit("too_few_fields"))).otherwise(
         _reasons(
             (key.isNull(), "missing:cnpj"),
             (key.isNotNull() & ~key.rlike(fx.DIGITS_PATTERN), "invalid:cnpj"),
@@ -217,14 +227,4 @@ def validate_partner_lines(partner_lines: DataFrame) -> DataFrame:
             (month.isNull(), "invalid:data_origem_arquivo"),
         )
     )
-    checked = fx.with_parts(partner_lines, "source_file", "line_no", "line", "landed_at").select(
-        "source_file",
-        "line_no",
-        "line",
-        "landed_at",
-        fx.digits_to_long(key).alias("cnpj"),
-        reasons.alias("reasons"),
-    )
-    return fx.evaluate_once(checked).select(
-        "source_file", "line_no", "line", "landed_at", "cnpj", (F.size("reasons") == 0).alias("accepted"), "reasons"
-    )
+    return _checked(raw, reasons, S.partner_columns(as_of))

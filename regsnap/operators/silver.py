@@ -27,16 +27,49 @@ def _as_of(as_of: str | dt.date) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def raw_records(lines: DataFrame, layout: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+def raw_records(
+    lines: DataFrame, layout: list[str], keep: tuple[str, ...] = (), count_fields: bool = False
+) -> DataFrame:
     """Lines read with a fixed positional all-text layout: one string column per field.
 
     Quotes are removed and ``""`` undoubled; empty and missing trailing
     fields are NULL; extra fields are ignored.  ``keep`` columns (and
-    ``source_file``) are passed through.
+    ``source_file``) are passed through; ``count_fields`` adds the number of
+    fields found on the line as ``field_count``.
     """
     split = fx.with_parts(lines, *keep, "source_file")
     parts = fx.parts()
-    return split.select(*keep, "source_file", *[fx.field(parts, i + 1).alias(name) for i, name in enumerate(layout)])
+    extra = [F.size(parts).alias("field_count")] if count_fields else []
+    return split.select(
+        *keep, "source_file", *[fx.field(parts, i + 1).alias(name) for i, name in enumerate(layout)], *extra
+    )
+
+
+def company_columns(as_of: str | dt.date) -> list[Column]:
+    """Typed silver company columns computed from an all-text company record."""
+    return [
+        _as_of(as_of).alias("data_carga_dados"),
+        fx.file_month("source_file").alias("data_origem_arquivo"),
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        fx.strip_leading(F.col("razao_social")).alias("razao_social"),
+        fx.digits_to_int(F.col("natureza_juridica")).alias("natureza_juridica"),
+        fx.digits_to_int(F.col("qualificao_responsavel")).alias("qualificao_responsavel"),
+        fx.parse_amount(F.col("capital_social")).alias("capital_social"),
+        fx.digits_to_int(F.col("cod_porte")).alias("cod_porte"),
+    ]
+
+
+def partner_columns(as_of: str | dt.date) -> list[Column]:
+    """Typed silver partner columns computed from an all-text partner record."""
+    return [
+        _as_of(as_of).alias("data_carga_dados"),
+        fx.file_month("source_file").alias("data_origem_arquivo"),
+        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
+        fx.digits_to_int(F.col("tipo_socio")).alias("tipo_socio"),
+        fx.strip_leading(F.col("nome_socio")).alias("nome_socio"),
+        F.col("documento_socio"),
+        fx.digits_to_int(F.col("codigo_qualificacao_socio")).alias("codigo_qualificacao_socio"),
+    ]
 
 
 def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,17 +84,7 @@ def parse_companies(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...
 
 def type_companies(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type an all-text company record (``source_file`` plus the positional fields)."""
-    typed = raw.select(
-        *keep,
-        _as_of(as_of).alias("data_carga_dados"),
-        fx.file_month("source_file").alias("data_origem_arquivo"),
-        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
-        fx.strip_leading(F.col("razao_social")).alias("razao_social"),
-        fx.digits_to_int(F.col("natureza_juridica")).alias("natureza_juridica"),
-        fx.digits_to_int(F.col("qualificao_responsavel")).alias("qualificao_responsavel"),
-        fx.parse_amount(F.col("capital_social")).alias("capital_social"),
-        fx.digits_to_int(F.col("cod_porte")).alias("cod_porte"),
-    )
+    typed = raw.select(*keep, *company_columns(as_of))
     return fx.evaluate_once(typed, outside=PROVENANCE)
 
 
@@ -72,16 +95,7 @@ def parse_partners(lines: DataFrame, as_of: str | dt.date, keep: tuple[str, ...]
 
 def type_partners(raw: DataFrame, as_of: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type an all-text partner record (``source_file`` plus the positional fields)."""
-    typed = raw.select(
-        *keep,
-        _as_of(as_of).alias("data_carga_dados"),
-        fx.file_month("source_file").alias("data_origem_arquivo"),
-        fx.digits_to_long(F.col("cnpj")).alias("cnpj"),
-        fx.digits_to_int(F.col("tipo_socio")).alias("tipo_socio"),
-        fx.strip_leading(F.col("nome_socio")).alias("nome_socio"),
-        F.col("documento_socio"),
-        fx.digits_to_int(F.col("codigo_qualificacao_socio")).alias("codigo_qualificacao_socio"),
-    )
+    typed = raw.select(*keep, *partner_columns(as_of))
     return fx.evaluate_once(typed, outside=PROVENANCE)
 
 

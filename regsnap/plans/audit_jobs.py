@@ -83,23 +83,18 @@ def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
-    from regsnap.operators import silver as S
-
     if which == "companies":
-        lines = ctx.company_lines(spark, tables_dir)
-        checked = A.validate_company_lines(lines)
-        parse, schema, table = S.parse_companies, L.SILVER_COMPANIES_SCHEMA, L.SILVER_COMPANIES_TABLE
+        checked = A.validate_company_lines(ctx.company_lines(spark, tables_dir), ctx.DEFAULT_AS_OF)
+        table = L.SILVER_COMPANIES_TABLE
     else:
-        lines = ctx.partner_lines(spark, tables_dir)
-        checked = A.validate_partner_lines(lines)
-        parse, schema, table = S.parse_partners, L.SILVER_PARTNERS_SCHEMA, L.SILVER_PARTNERS_TABLE
+        checked = A.validate_partner_lines(ctx.partner_lines(spark, tables_dir), ctx.DEFAULT_AS_OF)
+        table = L.SILVER_PARTNERS_TABLE
     base = ctx.job_dir(spark, tables_dir, f"validate_{which}")
-    # One pass over the input feeds both outputs.
+    # One pass over the input: lines are split, checked and typed once, stored, then routed.
     checked_path = f"{base}/_checked"
     io.replace_table(checked, checked_path)
     stored = spark.read.parquet(checked_path)
-    accepted = parse(stored.where("accepted"), ctx.DEFAULT_AS_OF)
-    io.write_months(accepted.select(*schema.fieldNames()), f"{base}/{table}")
+    io.write_months(stored.where("accepted").select("silver.*"), f"{base}/{table}")
     io.replace_table(
         stored.where("NOT accepted").select("source_file", "line_no", "landed_at", "line", "reasons"),
         f"{base}/quarantine",

@@ -116,3 +116,21 @@ def test_export_tables_counts(spark, sf_small):
     assert out[L.SILVER_COMPANIES_TABLE] == ctx.company_lines(spark, sf_small).count()
     assert out[L.SILVER_PARTNERS_TABLE] == ctx.partner_lines(spark, sf_small).count()
     assert os.path.isdir(os.path.join(folder, "registry_db"))
+
+
+def test_validation_routes_every_line_once(spark, sf_small):
+    from regsnap.operators import silver as S
+    from regsnap.plans import audit_jobs
+
+    checked = audit_jobs.validate_company_rows(spark, sf_small)
+    base = ctx.job_dir(spark, sf_small, "validate_companies")
+    silver = io.read_lake_table(spark, f"{base}/{L.SILVER_COMPANIES_TABLE}", L.SILVER_COMPANIES_SCHEMA)
+    quarantine = spark.read.parquet(f"{base}/quarantine")
+    lines = ctx.company_lines(spark, sf_small)
+    assert silver.count() + quarantine.count() == lines.count() == checked.count()
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
+    accepted = checked.where("accepted").select("source_file", "line_no", "line")
+    expected = S.parse_companies(
+        lines.join(accepted, ["source_file", "line_no", "line"], "left_semi"), ctx.DEFAULT_AS_OF
+    )
+    assert rows_of(silver) == rows_of(expected)
