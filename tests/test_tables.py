@@ -134,3 +134,18 @@ def test_validation_routes_every_line_once(spark, sf_small):
         lines.join(accepted, ["source_file", "line_no", "line"], "left_semi"), ctx.DEFAULT_AS_OF
     )
     assert rows_of(silver) == rows_of(expected)
+
+
+def test_jdbc_append_adds_rows_and_creates_with_declared_types(spark, sf_small):
+    url = jdbc.default_url(tempfile.mkdtemp(prefix="append-db-", dir="/tmp"))
+    from regsnap.operators import gold as G
+
+    gold = G.target_companies(
+        ctx.silver_companies_view(spark, sf_small), ctx.silver_partners_view(spark, sf_small), ctx.DEFAULT_AS_OF
+    )
+    jdbc.append(gold, L.GOLD_TABLE, url)
+    jdbc.append(gold, L.GOLD_TABLE, url)
+    back = jdbc.read_table(spark, url, L.GOLD_TABLE)
+    assert back.count() == 2 * gold.count()
+    types = {c.lower(): t for c, t in back.dtypes}
+    assert types["qtde_socios"] == "int" and types["doc_alvo"] == "boolean" and types["cnpj"] == "bigint"
