@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from regsnap.operators import silver as S
+from regsnap.operators.frames import reuse
 
 COMPANY_VALUES = ["razao_social", "natureza_juridica", "qualificao_responsavel", "capital_social", "cod_porte"]
 SILVER_COMPANY_COLUMNS = ["data_carga_dados", "data_origem_arquivo", "cnpj"] + COMPANY_VALUES
@@ -47,6 +48,7 @@ def previous_month(df: DataFrame, cols: list[str], prefix: str = "prev_") -> Dat
 
 def capital_changes(deduped: DataFrame) -> DataFrame:
     """Companies whose capital changed from the previous calendar month."""
+    deduped = reuse(deduped)
     cur = deduped.select("cnpj", "data_origem_arquivo", "capital_social")
     prev = previous_month(deduped, ["capital_social"])
     j = cur.join(prev, ["cnpj", "data_origem_arquivo"])
@@ -65,6 +67,7 @@ def capital_changes(deduped: DataFrame) -> DataFrame:
 
 def size_class_migrations(deduped: DataFrame) -> DataFrame:
     """Companies per (month, size class in the previous month, size class now)."""
+    deduped = reuse(deduped)
     cur = deduped.select("cnpj", "data_origem_arquivo", F.col("cod_porte").alias("to_porte"))
     prev = previous_month(deduped, ["cod_porte"]).withColumnRenamed("prev_cod_porte", "from_porte")
     return (
@@ -82,6 +85,7 @@ def _months_with_previous(deduped: DataFrame) -> DataFrame:
 
 def company_changes_by_month(deduped: DataFrame) -> DataFrame:
     """Per month with a previous month present: appeared, vanished and changed companies."""
+    deduped = reuse(deduped)
     cur = deduped.select("cnpj", "data_origem_arquivo", *COMPANY_VALUES, F.lit(True).alias("in_cur"))
     prev = previous_month(deduped, COMPANY_VALUES).withColumn("in_prev", F.lit(True))
     j = cur.join(prev, ["cnpj", "data_origem_arquivo"], "full_outer")
@@ -164,6 +168,7 @@ def partner_changes(partners: DataFrame) -> DataFrame:
         .select("cnpj", "data_origem_arquivo", "documento_socio", "nome_socio")
         .distinct()
     )
+    d = reuse(d)
     months = d.select("data_origem_arquivo").distinct()
     valid = months.join(months.select(F.add_months("data_origem_arquivo", 1).alias("data_origem_arquivo")), "data_origem_arquivo")
     cur = d.withColumn("in_cur", F.lit(True))
