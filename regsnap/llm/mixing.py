@@ -136,7 +136,11 @@ def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repe
         .groupBy(F.col("source").alias("_source"))
         .agg(F.min(F.struct("size", "place")).alias("last"))
     )
-    one_more = F.struct(F.col("last.size").cast("double"), F.col("last.place"), F.col("last.place"))
+    one_more = F.struct(
+        F.col("last.size").cast("double").alias("up_to_size"),
+        F.col("last.place").alias("first"),
+        F.col("last.place").alias("last"),
+    )
     rules = rules.join(nearer, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
         "rounds", F.when(F.col("last").isNull(), F.col("rounds")).otherwise(F.concat("rounds", F.array(one_more)))
     )
