@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap.llm import decontamination, mixing, quality, simhash, token_files, toxicity
+from regsnap.llm import decontamination, licences, mixing, quality, simhash, token_files, topk, toxicity, urls
 from regsnap.llm.common import fold
 from regsnap.sources.tables import read_table
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -28,6 +29,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth embedding, among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", topk.scaled("embedding").alias("vector"))
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL judged by rule or by the URL model."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licence, if it is one, and the licence notices in it."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
 def toxicity_grammar(spark: SparkSession, tables_dir: str) -> toxicity.Grammar:
     """The grammar learned from the labelled documents that aren't held out."""
     labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
