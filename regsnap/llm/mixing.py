@@ -157,8 +157,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
 
     Returns ``(doc_id, source, size, source_size, target, copies)`` for every
     row of ``docs``; the mix holds each document ``copies`` times, between 0
-    and ``max_repeats``.  Null and empty texts have size 0; documents without
-    a source form a source of their own.  Repeated rows are taken or left
+    and ``max_repeats``.  Null and empty texts have size 0 and cost nothing;
+    documents without a source form a source of their own.  Repeated rows are taken or left
     together.  Reruns give the same result.
     """
     sizes = stored(

@@ -42,7 +42,7 @@ UNAIMED_THREAT = 0.0
 BUILT_IN_WEIGHT = 4.0
 #: The least weight of a learned stem: two matched clauses make a text toxic.
 LEARNED_WEIGHT = 1.8
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_END = re.compile(r"[.!?;\n]")
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
 STEM_LENGTHS = range(3, 9)
 

@@ -32,6 +32,8 @@ books.example/authors/b www.railway.example/timetable kitchen.example/es/88 phot
 m.ththin.example/en/1570 www.theater.example/season m.therer.example/de/77 blog.tionsh.example/en/8798
 """.split()
 BUCKETS = 1 << 16
+#: The score from which a URL is blocked; an unsure one is allowed.
+BLOCK_FROM = 0.6
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -94,8 +96,8 @@ def judge_urls(
     """``(id, host, path, rule, verdict, score)`` for every row of ``pages``.
 
     ``verdict`` is ``allow`` or ``block``: that of the longest of ``rules``
-    that fits, else the regression's, which blocks from a ``score`` of 0.5.  It is
-    fitted on the small list ``labelled`` (host, path, 1 for blocked), by
+    that fits, else the regression's, which blocks from a ``score`` of
+    ``BLOCK_FROM``.  It is fitted on the small list ``labelled`` (host, path, 1 for blocked), by
     default this module's.  Null and malformed URLs have an empty host and
     path and are allowed.  Only the id and ``url`` are read.
     """
@@ -112,7 +114,7 @@ def judge_urls(
     scored = parted.mapInArrow(run, parted.withColumn("score", F.lit(0.0)).schema)
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
     by_rule = verdicts[F.col("rule")] if rules else F.lit(None).cast("string")
-    learned = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("score") >= BLOCK_FROM, "block").otherwise("allow")
     return scored.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules)).select(
         id_col, "host", "path", "rule", F.coalesce(by_rule, learned).alias("verdict"), "score"
     )
