@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A ';' is a separator only when an even number of quotes follows it on the
-# line, i.e. it sits outside any quoted field.
-SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its ';': text without quotes, and quoted parts, which may hold ';'.
+# Nothing is tried twice, so a line takes time in proportion to its length.
+FIELD = ';((?:[^";]++|"[^"]*+(?:"|$))*+)'
 
 # Accepted share-capital text: plain digits, or digit groups of three joined by
 # dots, optionally followed by a decimal comma and one or two digits.
@@ -31,8 +31,11 @@ def _col(c: Column | str) -> Column:
 
 
 def split_line(line: Column | str) -> Column:
-    """Raw fields of a line, still quoted, split at separators outside quotes."""
-    return F.split(_col(line), SEPARATOR_OUTSIDE_QUOTES, -1)
+    """Raw fields of a line, still quoted, split at separators outside quotes.
+
+    A quote that is never closed keeps the rest of the line in its field.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(";"), _col(line)), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column | str) -> Column:

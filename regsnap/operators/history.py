@@ -1,10 +1,8 @@
 """Company and partner changes across snapshot months.
 
-Month-to-month comparisons join a month's rows with the previous month's
-rows shifted forward by one calendar month, on the company key (and the
-partner identity), so each comparison is one equi-join with both sides
-hash-partitioned the same way.  Windows are only ever partitioned by
-company key, whose rows per partition are bounded by the number of months.
+Companies have one row a month, so a window over a company's months compares
+each with the one before in a single shuffle.  Partners are compared by
+joining a month's rows with those of the month before, shifted forward.
 """
 
 from __future__ import annotations
@@ -32,77 +30,86 @@ def dedupe_snapshot_rows(company_lines: DataFrame, as_of: str) -> DataFrame:
         F.col("cnpj").isNotNull() & F.col("data_origem_arquivo").isNotNull()
     )
     best = rows.groupBy("cnpj", "data_origem_arquivo").agg(
-        F.max_by(F.struct(*SILVER_COMPANY_COLUMNS), F.col("_order")).alias("row")
+        F.max_by(F.struct("data_carga_dados", *COMPANY_VALUES), F.col("_order")).alias("row")
     )
-    return best.select(*[F.col(f"row.{c}").alias(c) for c in SILVER_COMPANY_COLUMNS])
+    # The grouping columns themselves, so that a filter on them goes below the aggregate.
+    keys = ("cnpj", "data_origem_arquivo")
+    return best.select(*[F.col(c if c in keys else f"row.{c}").alias(c) for c in SILVER_COMPANY_COLUMNS])
 
 
-def previous_month(df: DataFrame, cols: list[str], prefix: str = "prev_") -> DataFrame:
-    """Rows re-keyed to the following calendar month, value columns prefixed."""
-    return df.select(
-        "cnpj",
-        F.add_months("data_origem_arquivo", 1).alias("data_origem_arquivo"),
-        *[F.col(c).alias(prefix + c) for c in cols],
+def with_previous_month(deduped: DataFrame, cols: list[str]) -> DataFrame:
+    """Each company's months with the values of the calendar month before, as ``prev``, null if it has no row.
+
+    ``next_month`` is the company's next month with a row.  One shuffle on the
+    company key carries only the named columns.
+    """
+    months = Window.partitionBy("cnpj").orderBy("data_origem_arquivo")
+    before = F.lag(F.struct("data_origem_arquivo", *cols)).over(months)
+    return (
+        deduped.select("cnpj", "data_origem_arquivo", *cols)
+        .withColumns({"prev": before, "next_month": F.lead("data_origem_arquivo").over(months)})
+        .withColumn(
+            "prev",
+            F.when(F.col("prev.data_origem_arquivo") == F.add_months("data_origem_arquivo", -1), F.col("prev")),
+        )
     )
 
 
 def capital_changes(deduped: DataFrame) -> DataFrame:
     """Companies whose capital changed from the previous calendar month."""
-    deduped = reuse(deduped)
-    cur = deduped.select("cnpj", "data_origem_arquivo", "capital_social")
-    prev = previous_month(deduped, ["capital_social"])
-    j = cur.join(prev, ["cnpj", "data_origem_arquivo"])
-    return j.where(
-        F.col("capital_social").isNotNull()
-        & F.col("prev_capital_social").isNotNull()
-        & (F.col("capital_social") != F.col("prev_capital_social"))
-    ).select(
-        "cnpj",
-        "data_origem_arquivo",
-        F.col("prev_capital_social").alias("old_capital"),
-        F.col("capital_social").alias("new_capital"),
-        (F.col("capital_social") - F.col("prev_capital_social")).cast("decimal(16,2)").alias("delta"),
+    old, new = F.col("prev.capital_social"), F.col("capital_social")
+    return (
+        with_previous_month(deduped, ["capital_social"])
+        .where(old.isNotNull() & new.isNotNull() & (old != new))
+        .select(
+            "cnpj",
+            "data_origem_arquivo",
+            old.alias("old_capital"),
+            new.alias("new_capital"),
+            (new - old).cast("decimal(16,2)").alias("delta"),
+        )
     )
 
 
 def size_class_migrations(deduped: DataFrame) -> DataFrame:
     """Companies per (month, size class in the previous month, size class now)."""
-    deduped = reuse(deduped)
-    cur = deduped.select("cnpj", "data_origem_arquivo", F.col("cod_porte").alias("to_porte"))
-    prev = previous_month(deduped, ["cod_porte"]).withColumnRenamed("prev_cod_porte", "from_porte")
     return (
-        cur.join(prev, ["cnpj", "data_origem_arquivo"])
-        .groupBy("data_origem_arquivo", "from_porte", "to_porte")
+        with_previous_month(deduped, ["cod_porte"])
+        .where(F.col("prev").isNotNull())
+        .groupBy("data_origem_arquivo", F.col("prev.cod_porte").alias("from_porte"), F.col("cod_porte").alias("to_porte"))
         .agg(F.count(F.lit(1)).alias("companies"))
     )
 
 
-def _months_with_previous(deduped: DataFrame) -> DataFrame:
-    months = deduped.select("data_origem_arquivo").distinct()
-    prev = months.select(F.add_months("data_origem_arquivo", 1).alias("data_origem_arquivo"))
-    return months.join(prev, "data_origem_arquivo")
-
-
 def company_changes_by_month(deduped: DataFrame) -> DataFrame:
-    """Per month with a previous month present: appeared, vanished and changed companies."""
-    deduped = reuse(deduped)
-    cur = deduped.select("cnpj", "data_origem_arquivo", *COMPANY_VALUES, F.lit(True).alias("in_cur"))
-    prev = previous_month(deduped, COMPANY_VALUES).withColumn("in_prev", F.lit(True))
-    j = cur.join(prev, ["cnpj", "data_origem_arquivo"], "full_outer")
-    both = F.col("in_cur").isNotNull() & F.col("in_prev").isNotNull()
-
-    def changed(c: str) -> Column:
-        return both & ~F.col(c).eqNullSafe(F.col("prev_" + c))
-
-    counted = j.groupBy("data_origem_arquivo").agg(
-        F.count_if(F.col("in_cur").isNotNull() & F.col("in_prev").isNull()).alias("appeared"),
-        F.count_if(F.col("in_cur").isNull() & F.col("in_prev").isNotNull()).alias("vanished"),
-        F.count_if(changed("razao_social")).alias("name_changed"),
-        F.count_if(changed("capital_social")).alias("capital_changed"),
-        F.count_if(changed("cod_porte")).alias("size_changed"),
-    )
-    return counted.join(_months_with_previous(deduped), "data_origem_arquivo").select(
-        "data_origem_arquivo", "appeared", "vanished", "name_changed", "capital_changed", "size_changed"
+    """Per month with a previous month present: appeared, vanished and changed companies.
+
+    A row tells what happened in its own month, and that the company vanished
+    in the month after if it has no row there.
+    """
+    compared = {"name_changed": "razao_social", "capital_changed": "capital_social", "size_changed": "cod_porte"}
+    rows = with_previous_month(deduped, list(compared.values()))
+    seen_before = F.col("prev").isNotNull()
+    own = {"present": F.lit(True), "appeared": ~seen_before, "vanished": F.lit(False)} | {
+        name: seen_before & ~F.col(c).eqNullSafe(F.col(f"prev.{c}")) for name, c in compared.items()
+    }
+    month_after = F.add_months("data_origem_arquivo", 1)
+    gone = dict.fromkeys(own, F.lit(False)) | {"vanished": ~month_after.eqNullSafe(F.col("next_month"))}
+    events = [
+        F.struct(month.alias("month"), *[flag.alias(name) for name, flag in flags.items()])
+        for month, flags in ((F.col("data_origem_arquivo"), own), (month_after, gone))
+    ]
+    counted = (
+        rows.select(F.inline(F.array(*events)))
+        .groupBy(F.col("month").alias("data_origem_arquivo"))
+        .agg(*[F.count_if(name).alias(name) for name in own])
+        .where(F.col("present") > 0)
+    )
+    by_month = Window.orderBy("data_origem_arquivo")  # a row for each month
+    return (
+        counted.withColumn("before", F.lag("data_origem_arquivo").over(by_month))
+        .where(F.col("before") == F.add_months("data_origem_arquivo", -1))
+        .select("data_origem_arquivo", "appeared", "vanished", "name_changed", "capital_changed", "size_changed")
     )
 
 

@@ -15,6 +15,7 @@ import urllib.error
 import urllib.request
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +28,12 @@ from regsnap.functions import fields as fx
 HTTP_STATUS_LABELS = {404: "not_found", 400: "bad_request", 401: "unauthorized", 403: "forbidden"}
 
 # Archive names per dataset in the published snapshot folders.
-DEFAULT_ARCHIVES = ["Empresas", "Socios"]
+#: What the registry publishes each month: the large datasets in ten shards, the code lists whole.
+SHARDED_ARCHIVES = ["Empresas", "Socios", "Estabelecimentos"]
+WHOLE_ARCHIVES = ["Cnaes", "Naturezas", "Qualificacoes"]
+SHARDS = range(10)
+#: Seconds without data after which a download counts as failed.
+DOWNLOAD_TIMEOUT = 60
 
 
 def attempt_status(http_status: Column, members: Column) -> Column:
@@ -183,11 +189,11 @@ def snapshot_manifest(
 ) -> DataFrame:
     """One row per month of ``[start, end]`` (``yyyy-MM``) and archive: the URL to fetch.
 
-    A reversed range gives no rows.
+    By default these are all archives that the registry publishes; name
+    datasets or shard numbers to fetch fewer.  A reversed range gives no rows.
     """
-    archives = archives or DEFAULT_ARCHIVES
-    shards = [0] if shards is None else shards
-    names = [f"{a}{s}" for a in archives for s in shards]
+    names = [f"{a}{s}" for a in archives or SHARDED_ARCHIVES for s in (SHARDS if shards is None else shards)]
+    names += WHOLE_ARCHIVES if archives is None else []
     first = F.to_date(F.lit(start + "-01"))
     last = F.to_date(F.lit(end + "-01"))
     months = spark.range(1).select(
@@ -209,6 +215,17 @@ def snapshot_manifest(
     )
 
 
+def listed_archives(fetches: DataFrame, start: str, end: str, base_url: str) -> DataFrame:
+    """Manifest of every archive that the download log names for months of ``[start, end]``."""
+    month, name = (F.substring_index(F.substring_index("url", "/", i), "/", 1) for i in (-2, -1))
+    return (
+        fetches.select(month.alias("month"), F.regexp_replace(name, r"\.zip$", "").alias("archive"))
+        .where(F.col("month").between(start, end))
+        .distinct()
+        .withColumn("url", F.concat_ws("/", F.lit(base_url.rstrip("/")), "month", F.concat("archive", F.lit(".zip"))))
+    )
+
+
 # --- executor-side file work -------------------------------------------------------------
 #
 # Task closures below reference only the standard library, pyarrow and their own
@@ -239,7 +256,7 @@ def _filesystem_resolver():
 
 
 def _fetch_partition(dest: str, opener=None):
-    filesystem = _filesystem_resolver()
+    filesystem, timeout = _filesystem_resolver(), DOWNLOAD_TIMEOUT
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
@@ -247,7 +264,7 @@ def _fetch_partition(dest: str, opener=None):
         from pyarrow import fs as pafs
 
         fs, root = filesystem(dest)
-        open_url = opener or urllib.request.urlopen
+        open_url = opener or (lambda url: urllib.request.urlopen(url, timeout=timeout))
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -270,6 +287,9 @@ def _fetch_partition(dest: str, opener=None):
                                     head = buf[:4]
                                 fh.write(buf)
                                 size += len(buf)
+                        expected = (getattr(resp, "headers", None) or {}).get("Content-Length")
+                    if expected is not None and int(expected) != size:
+                        raise OSError(f"the body ended after {size} of {expected} bytes")
                     if head.startswith(b"PK"):
                         fs.move(tmp, target)
                     else:
@@ -341,15 +361,18 @@ def _extract_partition(dest: str):
                             tmp = f"{target}.{uuid.uuid4().hex}.part"
                             lines = size = 0
                             last = b"\n"
-                            with zf.open(info) as src, fs.open_output_stream(tmp) as fh:
-                                while True:
-                                    buf = src.read(_CHUNK)
-                                    if not buf:
-                                        break
-                                    fh.write(buf)
-                                    lines += buf.count(b"\n")
-                                    size += len(buf)
-                                    last = buf[-1:]
+                            try:
+                                with zf.open(info) as src, fs.open_output_stream(tmp) as fh:
+                                    while buf := src.read(_CHUNK):
+                                        fh.write(buf)
+                                        lines += buf.count(b"\n")
+                                        size += len(buf)
+                                        last = buf[-1:]
+                            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                                # Damaged, encrypted or packed in an unknown way: the other members still land.
+                                fs.delete_file(tmp)
+                                out.append((row.path, row.month, name, landed, "bad_member", None, None))
+                                continue
                             if size and last != b"\n":
                                 lines += 1
                             fs.move(tmp, target)
@@ -357,6 +380,9 @@ def _extract_partition(dest: str):
                 except (zipfile.BadZipFile, ValueError):
                     # pyarrow reports a seek before the start of a tiny file as ValueError.
                     out.append((row.path, row.month, None, None, "bad_zip", None, None))
+                except OSError as exc:
+                    status = "not_found" if isinstance(exc, FileNotFoundError) else "read_error"
+                    out.append((row.path, row.month, None, None, status, None, None))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in EXTRACT_SCHEMA.split(", ")])
 
     return run
@@ -366,7 +392,7 @@ def extract_archives(archives: DataFrame, dest: str, parallelism: int | None = N
     """Unpack archives ``(path, month)`` into ``dest``, one landed file per safe member.
 
     Members land as ``<member>_<month>.csv``; a member whose name would leave
-    the folder is refused and reported.  Archives are spread over tasks; each
+    the folder is refused and reported, and so is a damaged member or archive.  Archives are spread over tasks; each
     member is streamed to a temporary name and renamed when complete.
     """
     n = parallelism or archives.sparkSession.sparkContext.defaultParallelism

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsnap.operators.graphs import connected_components
+
 COMPANY_DOCUMENT = r"^[0-9]{14}$"
 
 
@@ -40,53 +42,16 @@ def ownership_edges(partners: DataFrame, month: str) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected groups of the undirected graph: ``(cnpj, group_id, group_size)``.
 
-    Min-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease, so the loop runs until a round changes
-    nothing (no round cap that could cut a result short); pointer jumping
-    makes long chains converge in a logarithmic number of rounds.
+    A group is named by its smallest company key; a company that is linked
+    only to itself is a group of one.
     """
-    und = (
-        edges.select(F.col("owned").alias("src"), F.col("owner").alias("dst"))
-        .unionByName(edges.select(F.col("owner").alias("src"), F.col("owned").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
     nodes = (
         edges.select(F.col("owned").alias("node"))
         .unionByName(edges.select(F.col("owner").alias("node")))
         .distinct()
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        via_neighbours = und.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        best = (
-            labels.unionByName(via_neighbours)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            best.alias("a")
-            .join(best.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
+    roots = connected_components(edges, "owned", "owner")
+    labels = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("cnpj"), F.col("label").alias("group_id"), "group_size"

@@ -16,16 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsnap.operators import silver as S
 from regsnap.sources import tables as io
+from regsnap.sources.storage import ensure_checkpoint_dir, lake_base
 
-DEFAULT_AS_OF = "2025-01-31"
-
-LAKE_SETTING = "spark.regsnap.lake"
-
-
-def lake_base(spark: SparkSession) -> str:
-    base = spark.conf.get(LAKE_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/")
+__all__ = ["ensure_checkpoint_dir", "lake_base"]
 
+DEFAULT_AS_OF = "2025-01-31"
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Folder of one job's tables for one input folder."""
@@ -34,18 +29,6 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{lake_base(spark)}/regsnap/{tag}/{job}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one under the lake only when none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{lake_base(spark)}/regsnap/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def company_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return io.read_lines(spark, tables_dir, "company_lines")
 

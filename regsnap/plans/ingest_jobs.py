@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regsnap.operators import ingest as I
 from regsnap.sources import tables as io
+from regsnap.sources.storage import ensure_checkpoint_dir
 
 
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,32 +57,21 @@ def fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.fetch_status(_fetches(spark, tables_dir))
 
 
-def ingest_snapshots(
-    spark: SparkSession,
-    start: str,
-    end: str,
-    base_url: str,
-    downloads: str,
-    landing: str,
-    archives: list[str] | None = None,
-    shards: list[int] | None = None,
-) -> DataFrame:
-    """Fetch, unpack, tag and land every monthly archive of a range: one outcome per archive.
-
-    The manifest, downloads and extraction are distributed: archives are
-    spread over tasks, each streaming its own bytes between shared storage
-    paths.  ``landed`` counts the members that reached the landing folder;
-    ``refused`` those whose names would leave it.
-    """
-    from pyspark.sql import functions as F
+def ingest_snapshots(manifest: DataFrame, downloads: str, landing: str) -> DataFrame:
+    """Fetch, unpack, tag and land every archive of a manifest: one outcome per archive.
 
-    manifest = I.snapshot_manifest(spark, start, end, base_url, archives, shards)
+    Downloads and extraction are distributed: archives are spread over tasks,
+    each streaming its own bytes between shared storage paths.  ``landed``
+    counts the members that reached the landing folder; ``refused`` those that
+    didn't, for an unsafe name or damage.
+    """
+    ensure_checkpoint_dir(manifest.sparkSession)
     fetched = I.fetch_archives(manifest, downloads).checkpoint()
     ok = fetched.where(F.col("status") == "ok").select("path", "month")
     extracted = I.extract_archives(ok, landing).checkpoint()
     per_archive = extracted.groupBy(F.col("archive").alias("path")).agg(
         F.count_if(F.col("status") == "ok").alias("landed"),
-        F.count_if(F.col("status") == "unsafe_name").alias("refused"),
+        F.count_if(F.col("status") != "ok").alias("refused"),
     )
     return fetched.join(per_archive, "path", "left").select(
         "month",

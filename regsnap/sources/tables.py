@@ -34,25 +34,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw ``*_lines`` table: one row per line of a landed file.
-
-    Parsing lines is CPU-bound.  When the table is so small that the scan
-    yields fewer splits than the cluster has cores, its rows are spread
-    over all cores first; at scale the files already give many more splits
-    than cores and the table is read as it lies.
-    """
-    df = read_table(spark, tables_dir, name).select(*[f.name for f in LINES_SCHEMA.fields])
-    return spread_small(df)
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it has fewer partitions than cores."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access read the table as it lies
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """A raw ``*_lines`` table: one row per line of a landed file."""
+    return read_table(spark, tables_dir, name).select(*[f.name for f in LINES_SCHEMA.fields])
 
 
 def read_landed_text(spark: SparkSession, folder: str, token: str, encoding: str = "UTF-8") -> DataFrame:
@@ -151,7 +134,8 @@ def save_table(
         previous = spark.conf.get(setting)
         spark.conf.set(setting, "dynamic")
         try:
-            df.write.insertInto(qualified, overwrite=True)
+            # Inserting goes by position, and the table keeps its partition columns last.
+            df.select(*spark.table(qualified).columns).write.insertInto(qualified, overwrite=True)
         finally:
             spark.conf.set(setting, previous)
         return qualified

@@ -178,3 +178,44 @@ def test_late_files(spark):
     out = [(r.source_file, r.lag_days, r.rows) for r in I.late_files(lines, 45).collect()]
     assert out == [("l/E.EMPRECSV_2024-07.csv", 203, 2)]
     assert I.late_files(lines.where(F.col("line_no") == 1), 10).count() == 1
+
+
+def test_default_manifest_names_every_published_archive(spark):
+    names = [r.archive for r in I.snapshot_manifest(spark, "2025-01", "2025-01", "https://site").collect()]
+    assert len(names) == len(set(names)) == 33
+    assert {"Empresas0", "Empresas9", "Socios9", "Estabelecimentos9", "Cnaes"} <= set(names)
+
+
+def test_listed_archives_keep_every_shard_of_the_range(spark):
+    urls = ["x/2025-01/Empresas0.zip", "x/2025-01/Empresas1.zip", "x/2025-01/Empresas1.zip", "x/2024-01/Cnaes.zip"]
+    fetches = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = I.listed_archives(fetches, "2024-07", "2025-01", "https://site/").collect()
+    assert sorted(r.url for r in found) == ["https://site/2025-01/Empresas0.zip", "https://site/2025-01/Empresas1.zip"]
+
+
+class ShortBody(io.BytesIO):
+    """A made-up response whose body ends before its stated length."""
+
+    status = 200
+    headers = {"Content-Length": "1000"}
+
+
+def test_body_that_ends_early_is_an_error_and_leaves_no_file(spark):
+    root = tempfile.mkdtemp(prefix="short-", dir="/tmp")
+    manifest = spark.createDataFrame([("2025-01", "Socios0", "http://site/a.zip")], "month string, archive string, url string")
+    (row,) = I.fetch_archives(manifest, root, 1, opener=lambda url: ShortBody(b"PK12")).collect()
+    assert row.status == "download_error" and "4 of 1000" in row.error
+    assert [f for _, _, files in os.walk(root) for f in files] == []
+
+
+def test_damaged_member_and_missing_archive_do_not_stop_the_others(spark):
+    root = tempfile.mkdtemp(prefix="damage-", dir="/tmp")
+    archive = os.path.join(root, "a.zip")
+    make_zip(archive, {"one.txt": "first\n", "two.txt": "second\n"})
+    body = open(archive, "rb").read().replace(b"second", b"sacond")  # deliberately corrupted: its checksum fails
+    with open(archive, "wb") as fh:
+        fh.write(body)
+    archives = spark.createDataFrame([(archive, "2025-01"), (root + "/none.zip", "2025-01")], "path string, month string")
+    out = I.extract_archives(archives, f"{root}/landing").collect()
+    assert sorted((r.member or "", r.status) for r in out) == [("", "not_found"), ("one.txt", "ok"), ("two.txt", "bad_member")]
+    assert os.listdir(f"{root}/landing") == ["one.txt_2025-01.csv"]

@@ -103,3 +103,16 @@ def test_long_chain_and_wide_holding(spark):
     got_owners = {(r.cnpj, r.ultimate_owner): r.depth for r in O.ultimate_owners(df).collect()}
     assert got_owners == top_owners(edges)
     assert all(owner == 1999 for _, owner in got_owners)
+
+
+def test_long_chain_with_falling_keys_takes_few_steps(spark, monkeypatch):
+    from regsnap.operators import graphs
+
+    steps = []
+    real = graphs._fingerprint
+    monkeypatch.setattr(graphs, "_fingerprint", lambda edges: steps.append(1) or real(edges))
+    n = 800
+    edges = spark.createDataFrame([(n - i, n - i - 1) for i in range(n - 1)], "owned bigint, owner bigint")
+    rows = O.connected_groups(edges).collect()
+    assert len(rows) == n and {(r.group_id, r.group_size) for r in rows} == {(1, n)}
+    assert len(steps) <= 14

@@ -107,4 +107,11 @@ def test_filters_on_parsed_columns_split_each_line_once(spark):
     lines = lines_df(spark, COMPANY_ROWS)
     df = S.parse_companies(lines, "2025-01-31").where(F.col("cnpj").isNotNull())
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("split(") == 1
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_many_doubled_quotes_and_an_unclosed_quote(spark):
+    lines = [('"1";"' + '""' * 200_000 + '";"x"',), ('"1";"open;2;3',), ("",), (None,)]
+    rows = spark.createDataFrame(lines, "line string").select(fx.split_line("line").alias("f")).collect()
+    assert [len(rows[0].f), len(rows[0].f[1])] == [3, 400_002]
+    assert rows[1].f == ['"1"', '"open;2;3'] and rows[2].f == [""] and rows[3].f is None

@@ -6,6 +6,7 @@ import tempfile
 
 from regsnap import layouts as L
 from regsnap.operators import gold as G
+from regsnap.operators import history as H
 from regsnap.operators import profile as P
 from regsnap.plans import context as ctx
 from regsnap.sources import tables as io
@@ -45,7 +46,7 @@ def test_gold_over_month_partitioned_silver_prunes_months(spark, sf_small):
 def test_month_filters_run_before_the_split(spark, sf_small):
     companies = ctx.silver_companies_view(spark, sf_small)
     plan = optimized(G.recent_snapshots(companies, ctx.DEFAULT_AS_OF))
-    split_at = plan.index("split(")
+    split_at = plan.index("regexp_extract_all(")
     month_filter_at = plan.index("Filter", split_at)
     assert "substring_index" in plan[month_filter_at:]
 
@@ -64,3 +65,26 @@ def test_top_by_capital_limits_before_the_shuffle(spark, sf_small):
 def test_qualification_labels_are_the_only_forced_broadcast(spark, sf_small):
     df = P.decode_qualification(ctx.silver_companies_view(spark, sf_small), ctx.lookup_codes_view(spark, sf_small))
     assert "BroadcastExchange" in executed(df)
+
+
+def test_month_filter_goes_below_the_snapshot_aggregate(spark, sf_small):
+    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF)
+    plan = optimized(deduped.where("data_origem_arquivo = date'2025-01-01'"))
+    assert "Filter" not in plan[: plan.index("Aggregate")]
+
+
+def test_monthly_comparison_shuffles_once_after_deduplication(spark, sf_small):
+    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF).checkpoint()
+    plan = executed(H.capital_changes(deduped))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_partner_groups_of_the_legacy_gold_table_pass_one_join(spark, sf_small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(G, "explode_copies", lambda df, *a: seen.append(df) or df)
+    G.gold_as_coded(ctx.silver_companies_view(spark, sf_small), ctx.silver_partners_view(spark, sf_small), ctx.DEFAULT_AS_OF)
+    top = optimized(seen[0]).splitlines()
+    first_join = next(i for i, line in enumerate(top) if "Join" in line)
+    # One side of the topmost join is the partner groups, with no further join below.
+    sides = [i for i, line in enumerate(top) if line.startswith(("   :- ", "   +- ")) and i > first_join] or [first_join]
+    assert sum("Join" in line for line in top) == 3 and sides
