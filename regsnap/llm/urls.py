@@ -32,8 +32,8 @@ books.example/authors/b www.railway.example/timetable kitchen.example/es/88 phot
 m.ththin.example/en/1570 www.theater.example/season m.therer.example/de/77 blog.tionsh.example/en/8798
 """.split()
 BUCKETS = 1 << 16
-#: The score from which a URL is blocked; an unsure one is allowed.
-BLOCK_FROM = 0.6
+#: Log-odds of a URL with nothing known in it: most URLs are fine.
+BIAS = -0.5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -64,21 +64,20 @@ def grams(host: str, path: str) -> np.ndarray:
     return np.fromiter(found, np.int64)
 
 
-def fit(urls: list[tuple[str, str, int]], epochs: int = 60, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias for labelled ``(host, path, blocked)`` rows, by gradient descent in their order."""
+def fit(urls: list[tuple[str, str, int]], epochs: int = 60, penalty: float = 1e-4) -> np.ndarray:
+    """Weights for labelled ``(host, path, blocked)`` rows, by gradient descent in their order."""
     inputs = [(grams(h, p), y) for h, p, y in urls]
-    weights, bias = np.zeros(BUCKETS), 0.0
+    weights = np.zeros(BUCKETS)
     for epoch in range(epochs):
         step = 2 / (1 + epoch / 10)
         for index, blocked in inputs:
-            error = blocked - probability(index, weights, bias)
+            error = blocked - probability(index, weights)
             weights[index] += step * (error / np.sqrt(max(len(index), 1)) - penalty * weights[index])
-            bias += 0.05 * step * error
-    return weights, bias
+    return weights
 
 
-def probability(index: np.ndarray, weights: np.ndarray, bias: float) -> float:
-    return float(1 / (1 + np.exp(-np.clip(weights[index].sum() / np.sqrt(max(len(index), 1)) + bias, -30, 30))))
+def probability(index: np.ndarray, weights: np.ndarray) -> float:
+    return float(1 / (1 + np.exp(-np.clip(weights[index].sum() / np.sqrt(max(len(index), 1)) + BIAS, -30, 30))))
 
 
 def seed_urls() -> list[tuple[str, str, int]]:
@@ -97,24 +96,24 @@ def judge_urls(
 
     ``verdict`` is ``allow`` or ``block``: that of the longest of ``rules``
     that fits, else the regression's, which blocks from a ``score`` of
-    ``BLOCK_FROM``.  It is fitted on the small list ``labelled`` (host, path, 1 for blocked), by
+    ``0.5``.  It is fitted on the small list ``labelled`` (host, path, 1 for blocked), by
     default this module's.  Null and malformed URLs have an empty host and
     path and are allowed.  Only the id and ``url`` are read.
     """
-    weights, bias = fit(seed_urls() if labelled is None else labelled)
+    weights = fit(seed_urls() if labelled is None else labelled)
     host, path = url_parts(F.col("url"))
     parted = pages.select(id_col, host.alias("host"), path.alias("path"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             urls = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
-            scores = [probability(grams(h, p), weights, bias) if h or p else 0.0 for h, p in urls]
+            scores = [probability(grams(h, p), weights) if h or p else 0.0 for h, p in urls]
             yield batch.append_column("score", pa.array(scores, pa.float64()))
 
     scored = parted.mapInArrow(run, parted.withColumn("score", F.lit(0.0)).schema)
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
     by_rule = verdicts[F.col("rule")] if rules else F.lit(None).cast("string")
-    learned = F.when(F.col("score") >= BLOCK_FROM, "block").otherwise("allow")
+    learned = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return scored.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules)).select(
         id_col, "host", "path", "rule", F.coalesce(by_rule, learned).alias("verdict"), "score"
     )
