@@ -58,7 +58,7 @@ class Encoder:
     them.  Other tokenizers encode each text as it is.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         small = self.tokenizer.get_vocab_size() <= 1 << 16

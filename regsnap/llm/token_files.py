@@ -219,9 +219,10 @@ def read_token_files(files: DataFrame, folder: str, chunk_ids: int = 1 << 22) ->
                         )
                         i = j
 
+    n_files = max(1, files.count())
     return (
         files.select("file", "start")
-        .repartition("file")
+        .repartition(n_files, "file")  # few rows, but each stands for a file
         .mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
     )
 
