@@ -37,10 +37,12 @@ class WordIds(dict):
         if body and len(body) < len(word) and body[-1].isalnum():
             found = self[body] + self[word[len(body) :]]
         elif self.by_letters and word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
-            letters = word.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            found = array(self.typecode, [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            if (letters := word.lower()) != word:
+                found = self[letters]
+            else:
+                if not word.isascii():
+                    letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found = array(self.typecode, [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
         else:
             found = array(self.typecode, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.max_words:
