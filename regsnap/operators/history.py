@@ -113,8 +113,8 @@ def company_changes_by_month(deduped: DataFrame) -> DataFrame:
     )
 
 
-def company_history(deduped: DataFrame) -> DataFrame:
-    """Versioned history: one row per run of months with unchanged registered values."""
+def company_versions(deduped: DataFrame) -> DataFrame:
+    """One row per run of months with unchanged registered values, with the months it was seen in."""
     w = Window.partitionBy("cnpj").orderBy("data_origem_arquivo")
     values = F.struct(*COMPANY_VALUES)
     marked = deduped.select(
@@ -124,6 +124,7 @@ def company_history(deduped: DataFrame) -> DataFrame:
     versions = versioned.groupBy("cnpj", "_version").agg(
         F.min("data_origem_arquivo").alias("valid_from"),
         F.max("data_origem_arquivo").alias("last_seen"),
+        F.array_sort(F.collect_list("data_origem_arquivo")).alias("months"),
         F.first(F.struct(*COMPANY_VALUES)).alias("v"),
     )
     wv = Window.partitionBy("cnpj").orderBy("valid_from")
@@ -133,39 +134,27 @@ def company_history(deduped: DataFrame) -> DataFrame:
         F.lead("valid_from").over(wv).alias("valid_to"),
         "last_seen",
         *[F.col(f"v.{c}").alias(c) for c in COMPANY_VALUES],
+        "months",
     )
 
 
-def extend_history(history: DataFrame, deduped_new: DataFrame) -> DataFrame:
-    """Versions touched by newer months: the open versions re-derived with the new months.
+def company_history(deduped: DataFrame) -> DataFrame:
+    """Versioned history: one row per run of months with unchanged registered values."""
+    return company_versions(deduped).drop("months")
+
+
+def extend_versions(versions: DataFrame, deduped_new: DataFrame) -> DataFrame:
+    """All versions of the companies for which ``deduped_new`` holds months that ``versions`` lacks.
 
-    Closed versions (``valid_to`` set) never change; only a company's open
-    version and its rows in months after ``last_seen`` are combined.  The
-    result replaces the open versions; closed versions it returns are new
-    and are appended.
+    A version's months give back the company's rows, so newer months, late
+    ones and ones between known months all lead to what a full build gives.
+    Months that are known already change nothing.
     """
-    open_versions = history.where(F.col("valid_to").isNull())
-    seed = open_versions.select(
-        "cnpj", F.col("last_seen").alias("data_origem_arquivo"), *COMPANY_VALUES
-    )
-    cutoff = open_versions.select("cnpj", "valid_from", F.col("last_seen").alias("_last"))
-    newer = deduped_new.join(cutoff, "cnpj", "left").where(
-        F.col("_last").isNull() | (F.col("data_origem_arquivo") > F.col("_last"))
-    )
-    combined = seed.unionByName(newer.select("cnpj", "data_origem_arquivo", *COMPANY_VALUES))
-    rebuilt = company_history(combined)
-    starts = open_versions.select("cnpj", F.col("valid_from").alias("_open_from"), F.col("last_seen").alias("_seed"))
-    # The seed month stands for the whole open version: restore its true valid_from.
-    fixed = rebuilt.join(starts, "cnpj", "left").select(
-        "cnpj",
-        F.when(F.col("valid_from") == F.col("_seed"), F.col("_open_from")).otherwise(F.col("valid_from")).alias(
-            "valid_from"
-        ),
-        "valid_to",
-        "last_seen",
-        *COMPANY_VALUES,
-    )
-    return fixed
+    known = versions.select("cnpj", F.explode("months").alias("data_origem_arquivo"), *COMPANY_VALUES)
+    keys = ["cnpj", "data_origem_arquivo"]
+    fresh = reuse(deduped_new.select(*keys, *COMPANY_VALUES).join(known.select(*keys), keys, "left_anti"))
+    touched = fresh.select("cnpj").distinct()
+    return company_versions(known.join(touched, "cnpj", "left_semi").unionByName(fresh))
 
 
 def partner_changes(partners: DataFrame) -> DataFrame:

@@ -82,13 +82,12 @@ def test_history_extended_month_by_month_equals_full_build(spark, sf_small):
     table = tempfile.mkdtemp(prefix="history-", dir="/tmp") + "/history"
     months = sorted(r[0] for r in deduped.select("data_origem_arquivo").distinct().collect())
     for m in months:
-        table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(m)), table, str(m))
+        table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(m)), table)
     assert rows_of(table_jobs.read_history(spark, table)) == full
-    # Closed versions were only ever added: one folder per month that closed some.
-    closed = os.listdir(table + "/state=closed")
-    assert all(name.startswith("step=") for name in closed)
+    # Closed versions were only ever added: one folder per load.
+    assert len(os.listdir(table + "/closed")) == len(months)
     # Rerunning a month changes nothing.
-    table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(months[-1])), table, str(months[-1]))
+    table_jobs.write_history(spark, deduped.where(F.col("data_origem_arquivo") == F.lit(months[-1])), table)
     assert rows_of(table_jobs.read_history(spark, table)) == full
     # The job builds the same table in one pass, and a rerun keeps it.
     assert rows_of(table_jobs.company_history(spark, sf_small)) == full
@@ -96,6 +95,21 @@ def test_history_extended_month_by_month_equals_full_build(spark, sf_small):
     deduped.unpersist()
 
 
+def test_history_takes_late_months_and_more_shards_of_a_month(spark, sf_small):
+    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF).cache()
+    full = rows_of(H.company_history(deduped))
+    table = tempfile.mkdtemp(prefix="history-", dir="/tmp") + "/history"
+    months = sorted(r[0] for r in deduped.select("data_origem_arquivo").distinct().collect())
+    early = F.col("data_origem_arquivo") == F.lit(months[0])
+    between = F.col("data_origem_arquivo") == F.lit(months[3])
+    first_shard = F.col("cnpj") % 2 == 0
+    # Half of the companies without two months, then the other half of the same months, then the months left out.
+    for part in (first_shard & ~early & ~between, ~first_shard & ~early & ~between, between, early):
+        table_jobs.write_history(spark, deduped.where(part), table)
+    assert rows_of(table_jobs.read_history(spark, table)) == full
+    deduped.unpersist()
+
+
 def test_current_state_merge_is_order_insensitive_and_idempotent(spark, sf_small):
     deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF).cache()
     months = sorted(r[0] for r in deduped.select("data_origem_arquivo").distinct().collect())
