@@ -17,6 +17,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -256,7 +257,8 @@ def _filesystem_resolver():
 
 
 def _fetch_partition(dest: str, opener=None):
-    filesystem, timeout = _filesystem_resolver(), DOWNLOAD_TIMEOUT
+    filesystem = _filesystem_resolver()
+    open_url = opener or partial(urllib.request.urlopen, timeout=DOWNLOAD_TIMEOUT)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
@@ -264,7 +266,6 @@ def _fetch_partition(dest: str, opener=None):
         from pyarrow import fs as pafs
 
         fs, root = filesystem(dest)
-        open_url = opener or (lambda url: urllib.request.urlopen(url, timeout=timeout))
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
