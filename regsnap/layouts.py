@@ -53,11 +53,11 @@ PARTNER_RAW_FIELDS = [
     "nome_socio",
     "documento_socio",
     "codigo_qualificacao_socio",
-    "cnpj_seg_num",
+    "data_entrada",
     "documento_co_responsavel",
     "nome_co_responsavel",
     "codigo_qualificacao_co_responsavel",
-    "id_registro_co_responsavel",
+    "faixa_etaria",
 ]
 ESTABLISHMENT_RAW_FIELDS = ["cnpj", "cnpj_ordem", "cnpj_dv", "matriz_filial", "nome_fantasia"]
 CODE_RAW_FIELDS = ["code", "label"]

@@ -11,6 +11,7 @@ from regsnap import layouts as L
 from regsnap.functions import fields as fx
 from regsnap.operators import history as H
 from regsnap.operators import ownership as O
+from regsnap.operators import partner_reports as R
 from regsnap.operators import profile as P
 from regsnap.plans import context as ctx
 from regsnap.sources import tables as io
@@ -172,3 +173,18 @@ def ultimate_owners(spark: SparkSession, tables_dir: str, month: str = DEFAULT_M
     ctx.ensure_checkpoint_dir(spark)
     edges = O.ownership_edges(ctx.silver_partners_view(spark, tables_dir), month)
     return O.ultimate_owners(edges)
+
+
+def partner_age_bands(spark: SparkSession, tables_dir: str, as_of: str = ctx.DEFAULT_AS_OF) -> DataFrame:
+    """Partners per snapshot month and age band."""
+    return R.partner_age_bands(ctx.partner_lines(spark, tables_dir), as_of)
+
+
+def co_responsible_report(spark: SparkSession, tables_dir: str, as_of: str = ctx.DEFAULT_AS_OF) -> DataFrame:
+    """Partner rows with a co-responsible person, per month and that person's qualification."""
+    return R.co_responsible_report(ctx.partner_lines(spark, tables_dir), ctx.lookup_codes_view(spark, tables_dir), as_of)
+
+
+def cross_shard_partners(spark: SparkSession, tables_dir: str, as_of: str = ctx.DEFAULT_AS_OF) -> DataFrame:
+    """Partner rows whose company sits in other shard files of the same month."""
+    return R.cross_shard_partners(ctx.company_lines(spark, tables_dir), ctx.partner_lines(spark, tables_dir), as_of)

@@ -45,6 +45,9 @@ QUERIES = {
     "establishments_per_company": report_jobs.establishments_per_company,
     "top_partners": report_jobs.top_partners,
     "largest_partner_lists": report_jobs.largest_partner_lists,
+    "partner_age_bands": report_jobs.partner_age_bands,
+    "co_responsible_report": report_jobs.co_responsible_report,
+    "cross_shard_partners": report_jobs.cross_shard_partners,
     "corporate_groups": report_jobs.corporate_groups,
     "ultimate_owners": report_jobs.ultimate_owners,
     "capital_quantiles_by_size": report_jobs.capital_quantiles_by_size,

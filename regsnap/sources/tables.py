@@ -56,7 +56,7 @@ def read_landed_text(spark: SparkSession, folder: str, token: str, encoding: str
             .csv(folder)
         )
     else:
-        df = reader.text(folder).withColumnRenamed("value", "line")
+        df = reader.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),

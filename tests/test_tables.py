@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from regsnap import layouts as L
@@ -163,3 +164,9 @@ def test_jdbc_append_adds_rows_and_creates_with_declared_types(spark, sf_small):
     assert back.count() == 2 * gold.count()
     types = {c.lower(): t for c, t in back.dtypes}
     assert types["qtde_socios"] == "int" and types["doc_alvo"] == "boolean" and types["cnpj"] == "bigint"
+
+
+def test_overlong_names_stop_an_export_before_it_writes(spark):
+    row = spark.createDataFrame([("x" * 256,)], "razao_social string")
+    with pytest.raises(ValueError, match="256 characters of 255"):
+        jdbc.publish(row, L.SILVER_COMPANIES_TABLE, "jdbc:mysql://nowhere/registry")
