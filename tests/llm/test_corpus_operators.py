@@ -72,7 +72,8 @@ def test_crowded_fingerprints_are_linked_across_blocks(spark):
 def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs(spark, ODD).union(docs(spark, ODD)))
     assert kept.columns == docs(spark, []).columns
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 8] or kept.count() == 6
+    groups = {r.component_id for r in simhash.near_duplicates(docs(spark, ODD)).collect()}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(groups) and {0, 5} <= groups and not {1, 2, 6} & groups
     assert simhash.drop_near_duplicates(docs(spark, [])).count() == 0
 
 
@@ -146,7 +147,7 @@ def test_mix_comes_near_its_targets(spark):
     mixed = mixing.mixed_documents(df)
     assert mixed.columns == df.columns and Counter(r.doc_id for r in mixed.collect()) == +copies
     assert mixing.mix_sources(docs(spark, [])).count() == 0
-    assert mixing.mixed_documents(docs(spark, [None, ""])).count() <= 6
+    assert mixing.mixed_documents(docs(spark, [None, ""])).count() == 2
 
 
 @pytest.mark.parametrize("values", [[0], [0, 0, 7], [0, 1 << 40], list(np.cumsum(np.arange(3000) % 701))])
