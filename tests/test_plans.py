@@ -83,8 +83,7 @@ def test_partner_groups_of_the_legacy_gold_table_pass_one_join(spark, sf_small,
     seen = []
     monkeypatch.setattr(G, "explode_copies", lambda df, *a: seen.append(df) or df)
     G.gold_as_coded(ctx.silver_companies_view(spark, sf_small), ctx.silver_partners_view(spark, sf_small), ctx.DEFAULT_AS_OF)
-    top = optimized(seen[0]).splitlines()
-    first_join = next(i for i, line in enumerate(top) if "Join" in line)
-    # One side of the topmost join is the partner groups, with no further join below.
-    sides = [i for i, line in enumerate(top) if line.startswith(("   :- ", "   +- ")) and i > first_join] or [first_join]
-    assert sum("Join" in line for line in top) == 3 and sides
+    # Two joins bring the few rows per company together, the topmost adds the partner groups.
+    joins = [line for line in optimized(seen[0]).splitlines() if "Join" in line]
+    depth = [line.index("Join") for line in joins]
+    assert len(joins) == 3 and depth == sorted(depth)
