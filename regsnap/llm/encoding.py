@@ -34,7 +34,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(PUNCTUATION)
-        if body and len(body) < len(word) and body[-1].isalnum():
+        if body and len(body) < len(word) and body[-1].lower()[-1].isalnum():  # "İ" ends in a mark in lower case
             found = self[body] + self[word[len(body) :]]
         elif self.by_letters and word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
             if (letters := word.lower()) != word:
@@ -57,7 +57,8 @@ class Encoder:
     Some tokenizers drop white space, part words from punctuation and never
     join characters across either.  The ids of a text are then those of its
     words in turn, and words are kept with their ids, up to ``max_words`` of
-    them.  Other tokenizers encode each text as it is.
+    them.  Other tokenizers encode each text as it is, and so does every
+    tokenizer a text that spells out one of its markers.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
@@ -75,6 +76,8 @@ class Encoder:
             for w, x in (("Ab", "ab"), ("THE", "the"), ("seventeenfold", "seventeenfold"), ("Éa", "Ã©a"))
         )
         self.known = WordIds(self.tokenizer, self.typecode, by_letters, max_words)
+        #: Tokens such as ``<|endoftext|>`` that the tokenizer finds before it parts words.
+        self.markers = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -82,7 +85,7 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``dtype``; none for null."""
         text = text or ""
-        if not self.by_word or NOT_SPACE.search(text):
+        if not self.by_word or NOT_SPACE.search(text) or any(m in text for m in self.markers):
             return array(self.typecode, self._whole(text)).tobytes()
         return b"".join(map(self.known.__getitem__, text.split()))
 
