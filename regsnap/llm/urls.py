@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 #: Labelled URLs to learn from: hosts and paths of spam and scam pages, and of ordinary ones.
 BLOCKED_URLS = """
-www.casino-bonus.example/play mega-casino-win.example/slots online-poker-win.example/en/12 free-bets-today.example/odds
+www.casino-bonus.example/play mega-casino.example/slots online-poker-win.example/en/12 football-bets.example/odds
 sports-betting-tips.example/en bets-live.example/win jackpot-slots.example/spin win-big-lottery.example/claim
-cheap-pills-online.example/buy buy-viagra-cheap.example/en/99 discount-pharmacy-pills.example/order pills-store.example/de/4
+diet-pills-online.example/buy buy-viagra-cheap.example/en/99 discount-pharmacy-pills.example/order pills-store.example/de/4
 adult-xxx-videos.example/watch free-porn-tube.example/en hot-singles-dating.example/chat escort-girls.example/city
 payday-loans-fast.example/apply quick-cash-loan.example/now bad-credit-loans.example/fr/7 get-rich-quick.example/join
 replica-watches-cheap.example/shop fake-designer-bags.example/sale cracked-software-free.example/download warez-torrents.example/get
 free-iphone-winner.example/prize claim-your-prize.example/winner miracle-weight-loss.example/buy crypto-double-profit.example/invest
-m.ads-track.example/click banner-ads.example/pixel/track adult-live-cams.example/en popup-ads-network.example/redirect
+ad-tracking.example/click banner-ads.example/pixel/track adult-live-cams.example/en popup-ads-network.example/redirect
 """.split()
 ALLOWED_URLS = """
 www.city-library.example/catalogue news.example/en/2024/election blog.travel-notes.example/fr/4163 docs.software.example/guide
@@ -27,9 +27,9 @@ www.university.example/research/papers museum.example/de/5989 m.weather.example/
 www.football-club.example/results history-society.example/articles/77 shop.garden-tools.example/en/1291 forum.bicycles.example/topic/9
 www.national-park.example/visit schools.example/es/310 radio.example/programme/42 health-advice.example/en/sleep
 m.local-news.example/de/1373 music-lessons.example/piano www.city-council.example/meetings/minutes science.example/fr/7376
-blog.theother.example/en/7617 www.thering.example/en/1837 ththan.example/en/7944 tionble.example/fr/4200
+orchestra.example/concerts/spring bakery.example/about gardeners.example/tips/roses www.hiking-club.example/routes/12
 books.example/authors/b www.railway.example/timetable kitchen.example/es/88 photos.example/en/4169/landscape
-m.ththin.example/en/1570 www.theater.example/season m.therer.example/de/77 blog.tionsh.example/en/8798
+archive.example/letters/1911 www.theater.example/season chess.example/openings www.fire-brigade.example/contact
 """.split()
 BUCKETS = 1 << 16
 #: Log-odds of a URL with nothing known in it: most URLs are fine.
