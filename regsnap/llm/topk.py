@@ -109,16 +109,23 @@ def top_k(
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query.
 
-    Both tables hold ``(vec_id, vector)`` with integer components, all of one
-    length.  Returns ``(query_id, rank, vec_id, score)``; ties go to the
-    smaller id, and a query's own id is left out.  Rows whose id or vector is
-    null take no part.  Repeated candidates count once.  Fewer than ``k``
-    candidates give fewer rows, none give none.
+    Both tables hold ``(vec_id, vector)`` with integer components; a shorter
+    vector counts as if zeros followed.  Returns ``(query_id, rank, vec_id, score)``; ties go to the
+    smaller id, and a query's own id is left out.  Rows whose id, vector or
+    any component is null take no part.  Of rows with equal ids the one with
+    the smallest vector counts.  Fewer than ``k`` candidates give fewer rows,
+    none give none.
     """
-    usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    vectors, queries = (x.where(usable).dropDuplicates(["vec_id"]) for x in (vectors, queries))
+    usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    vectors, queries = (x.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector")) for x in (vectors, queries))
     vectors, queries = stored(vectors, "candidates"), stored(queries, "queries")
-    blocks = {"c": max(1, -(-vectors.count() // candidate_block)), "q": max(1, -(-queries.count() // query_block))}
+    (n_vectors, longest), (n_queries, longest_query) = (
+        x.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for x in (vectors, queries)
+    )
+    blocks = {"c": max(1, -(-n_vectors // candidate_block)), "q": max(1, -(-n_queries // query_block))}
+    width = max(longest, longest_query)
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), width - F.size("vector"))
+    vectors, queries = (x.withColumn("vector", F.concat("vector", zeros)) for x in (vectors, queries))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         return df.withColumns(
@@ -130,7 +137,7 @@ def top_k(
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = table.column("vec_id").to_numpy()
-        return ids, table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        return ids, table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), width)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         query_ids, found = left.column("vec_id").to_numpy(), []

@@ -163,7 +163,7 @@ def test_token_files_hold_what_the_tokenizer_returns(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
-    texts = [*ODD, "don't <|endoftext|> 12ab, é\u0301x\x1cy ſ İ ΑΣ.", "a\u00a0b c-d_e 's x's"]
+    texts = [*ODD, "don't <|endoftext|> 12ab, é\u0301x\x1cy ſ İ ΑΣ.", "a\u00a0b c-d_e 's x's", "end<|endoftext|>", "İ. İ!"]
     got, start = {r.doc_id: r for r in token_corpus(docs(spark, texts), queries.tokenizer_path()).collect()}, 0
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -195,10 +195,10 @@ def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(5)
     centers = rng.integers(-900, 900, (6, 8))
     points = [(int(i), (centers[i % 6] + rng.integers(-9, 9, 8)).tolist()) for i in range(900)]
-    points += [(1000 + i, [100] * 8) for i in range(200)] + [(5000, None), (None, [1] * 8)]
+    points += [(1000 + i, [100] * 8) for i in range(200)] + [(5000, None), (5050, [None] * 8), (None, [1] * 8), (5100, []), (5101, [900])]
     df = spark.createDataFrame(points, "vec_id bigint, vector array<bigint>")
     got = topk.top_k(df, df.where("vec_id % 50 = 0"), 10, candidate_block=300, query_block=10).collect()
-    usable = [(i, v) for i, v in points if i is not None and v is not None]
+    usable = [(i, v + [0] * (8 - len(v))) for i, v in points if i is not None and v is not None and None not in v]
     want = []
     for q, v in usable:
         if q % 50 == 0:
