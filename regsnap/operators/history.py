@@ -197,6 +197,42 @@ def partner_changes(partners: DataFrame) -> DataFrame:
     )
 
 
+MEMBERSHIP = ["cnpj", "documento_socio", "nome_socio", "codigo_qualificacao_socio"]
+
+
+def partner_tenures(partners: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Unbroken periods in which a partner held a role in a company, with the months in each as ``seen``.
+
+    ``before`` holds tenures built earlier.  Their months and those of
+    ``partners`` count alike, so months can be added in any order and more
+    than once.  A month in which no company has partner rows breaks nothing.
+    """
+    month = F.col("data_origem_arquivo")
+    held = partners.where(F.col("cnpj").isNotNull() & month.isNotNull()).select(*MEMBERSHIP, "data_origem_arquivo")
+    if before is not None:
+        held = held.unionByName(before.select(*MEMBERSHIP, F.explode("seen").alias("data_origem_arquivo")))
+    held = reuse(held.distinct())
+    in_order = Window.orderBy("data_origem_arquivo")  # a row for each month
+    months = held.select("data_origem_arquivo").distinct().select(
+        "data_origem_arquivo", F.row_number().over(in_order).alias("n"), F.lead("data_origem_arquivo").over(in_order).alias("next")
+    )
+    # Within a run of neighbouring months, the month's number less the row's stays the same.
+    run = F.col("n") - F.row_number().over(Window.partitionBy(*MEMBERSHIP).orderBy("data_origem_arquivo"))
+    return (
+        held.join(F.broadcast(months), "data_origem_arquivo")
+        .withColumn("run", run)
+        .groupBy(*MEMBERSHIP, "run")
+        .agg(
+            F.min("data_origem_arquivo").alias("valid_from"),
+            F.max("data_origem_arquivo").alias("last_seen"),
+            F.max(F.struct("data_origem_arquivo", "next"))["next"].alias("valid_to"),
+            F.count(F.lit(1)).alias("months"),
+            F.array_sort(F.collect_list("data_origem_arquivo")).alias("seen"),
+        )
+        .drop("run")
+    )
+
+
 def merge_current(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge snapshot rows into the current-state company table.
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions import fields as fx
@@ -164,6 +164,55 @@ def fetch_status(fetches: DataFrame) -> DataFrame:
     )
 
 
+def delivery_status(fetches: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every archive's files on their way to the shared folder, and where each is stuck.
+
+    ``lines`` holds the landed lines of all datasets; a line that landed twice
+    counts once.  An archive without a usable file has one row without a name.
+    """
+    ok = attempt_status(F.col("http_status"), F.col("members")) == "ok"
+    month, _, _ = url_parts(F.col("url"))
+    name = F.col("member.name")
+    files = (
+        fetches.select("url", "requested_at", "attempt_id", ok.alias("ok"), month.alias("month"), F.explode_outer(F.when(ok, F.col("members"))).alias("member"))
+        .withColumn("file_name", F.when(is_safe_member(name), F.concat(name, F.lit("_"), "month", F.lit(".csv"))))
+        .groupBy("url", "file_name")
+        .agg(
+            F.bool_or("ok").alias("ok"),
+            F.max(F.struct("requested_at", "attempt_id", "member.size"))["size"].alias("expected_size"),
+        )
+    )
+    of_url = Window.partitionBy("url")  # the few files of one archive
+    files = (
+        files.withColumns({"fetched": F.bool_or("ok").over(of_url), "any_file": F.max("file_name").over(of_url)})
+        .where(F.col("file_name").isNotNull() | F.col("any_file").isNull())
+        .withColumn("expected_size", F.when(F.col("file_name").isNotNull(), F.col("expected_size")))
+    )
+    landed = (
+        lines.groupBy("source_file", "line_no")
+        .agg(F.max(F.octet_length("line")).alias("bytes"))
+        .groupBy(fx.base_name("source_file").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("landed_lines"), F.sum(F.coalesce("bytes", F.lit(0)) + 1).alias("landed_bytes"))
+    )
+    copied = listing.groupBy("file_name").agg(F.max("size").alias("copied_size"))
+    expected = F.col("expected_size")
+    status = (
+        F.when(~F.col("fetched"), "not_fetched")
+        .when(F.col("file_name").isNull(), "no_file")
+        .when(F.col("landed_lines") == 0, "not_landed")
+        .when(~F.col("landed_bytes").eqNullSafe(expected) | expected.isNull(), "landed_differs")
+        .when(F.col("copied_size").isNull(), "not_copied")
+        .when(F.col("copied_size") != expected, "copy_differs")
+        .otherwise("complete")
+    )
+    return (
+        files.join(landed, "file_name", "left")
+        .join(copied, "file_name", "left")
+        .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("landed_lines", "landed_bytes")})
+        .select("url", "file_name", "expected_size", "landed_lines", "landed_bytes", "copied_size", status.alias("status"))
+    )
+
+
 def late_files(lines: DataFrame, max_lag_days: int = 45) -> DataFrame:
     """Landed files that arrived more than ``max_lag_days`` after their snapshot month."""
     per_file = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"))

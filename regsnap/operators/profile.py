@@ -290,23 +290,28 @@ def largest_partner_lists(partners: DataFrame, month: str, n: int = 20) -> DataF
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "cnpj", "partners")
 
 
-def decode_qualification(companies: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every company row with its responsible's qualification label, or the default label.
-
-    Only the listed codes carry a label, so the label side holds at most that
-    many rows and is broadcast.
-    """
-    labels = codes.where(
+def qualification_labels(codes: DataFrame) -> DataFrame:
+    """Labels of the qualification codes that carry one: at most as many rows as there are listed codes."""
+    return codes.where(
         (F.col("kind") == "qualificacao")
         & F.col("code").isin(L.QUALIFICATION_CODES_WITH_LABEL)
         & F.col("label").isNotNull()
     ).select(F.col("code").alias("qualificao_responsavel"), F.col("label"))
-    joined = companies.join(F.broadcast(labels), "qualificao_responsavel", "left")
+
+
+def qualification_label() -> Column:
+    """The joined label, or the default one."""
+    return F.coalesce(F.col("label"), F.lit(L.UNKNOWN_QUALIFICATION_LABEL))
+
+
+def decode_qualification(companies: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every company row with its responsible's qualification label, or the default label."""
+    joined = companies.join(F.broadcast(qualification_labels(codes)), "qualificao_responsavel", "left")
     return joined.select(
         "cnpj",
         "data_origem_arquivo",
         "qualificao_responsavel",
-        F.coalesce(F.col("label"), F.lit(L.UNKNOWN_QUALIFICATION_LABEL)).alias("desc_qualificacao_responsavel"),
+        qualification_label().alias("desc_qualificacao_responsavel"),
     )
 
 

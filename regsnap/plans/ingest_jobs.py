@@ -20,6 +20,11 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return io.read_table(spark, tables_dir, "shared_listing")
 
 
+def _all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["company_lines", "partner_lines", "establishment_lines", "code_lines"]
+    return reduce(lambda a, b: a.unionByName(b), [io.read_lines(spark, tables_dir, n) for n in names])
+
+
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download attempts per month, dataset, shard and outcome."""
     return I.ingest_report(_fetches(spark, tables_dir))
@@ -47,9 +52,12 @@ def verify_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_files_report(spark: SparkSession, tables_dir: str, max_lag_days: int = 45) -> DataFrame:
     """Landed files that arrived long after their snapshot month."""
-    names = ["company_lines", "partner_lines", "establishment_lines", "code_lines"]
-    lines = reduce(lambda a, b: a.unionByName(b), [io.read_lines(spark, tables_dir, n) for n in names])
-    return I.late_files(lines, max_lag_days)
+    return I.late_files(_all_lines(spark, tables_dir), max_lag_days)
+
+
+def delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published archive's files on their way to the shared folder, and where each is stuck."""
+    return I.delivery_status(_fetches(spark, tables_dir), _listing(spark, tables_dir), _all_lines(spark, tables_dir))
 
 
 def fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:

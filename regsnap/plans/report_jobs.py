@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from regsnap import layouts as L
 from regsnap.functions import fields as fx
+from regsnap.operators import company_reports as C
 from regsnap.operators import history as H
 from regsnap.operators import ownership as O
 from regsnap.operators import partner_reports as R
+from regsnap.operators import persons
 from regsnap.operators import profile as P
 from regsnap.plans import context as ctx
 from regsnap.sources import tables as io
@@ -188,3 +190,28 @@ def co_responsible_report(spark: SparkSession, tables_dir: str, as_of: str = ctx
 def cross_shard_partners(spark: SparkSession, tables_dir: str, as_of: str = ctx.DEFAULT_AS_OF) -> DataFrame:
     """Partner rows whose company sits in other shard files of the same month."""
     return R.cross_shard_partners(ctx.company_lines(spark, tables_dir), ctx.partner_lines(spark, tables_dir), as_of)
+
+
+def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per company: latest values and labels, trade name, branches, partners and holdings."""
+    return C.company_profiles(
+        dedupe_snapshot_rows(spark, tables_dir),
+        ctx.silver_partners_view(spark, tables_dir),
+        ctx.silver_establishments_view(spark, tables_dir),
+        ctx.lookup_codes_view(spark, tables_dir),
+    )
+
+
+def establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head offices and branches per company and month, with branches opened and closed."""
+    return C.establishment_history(ctx.silver_establishments_view(spark, tables_dir))
+
+
+def resolve_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons behind differently spelled partner names, with the companies of each."""
+    return persons.resolve_persons(ctx.silver_partners_view(spark, tables_dir))
+
+
+def successor_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that vanished, with later companies that some of their partners opened."""
+    return persons.successor_companies(dedupe_snapshot_rows(spark, tables_dir), ctx.silver_partners_view(spark, tables_dir))

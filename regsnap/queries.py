@@ -50,6 +50,12 @@ QUERIES = {
     "cross_shard_partners": report_jobs.cross_shard_partners,
     "corporate_groups": report_jobs.corporate_groups,
     "ultimate_owners": report_jobs.ultimate_owners,
+    "company_profiles": report_jobs.company_profiles,
+    "establishment_history": report_jobs.establishment_history,
+    "resolve_persons": report_jobs.resolve_persons,
+    "successor_companies": report_jobs.successor_companies,
+    "partner_tenures": table_jobs.partner_tenures,
+    "delivery_status": ingest_jobs.delivery_status,
     "capital_quantiles_by_size": report_jobs.capital_quantiles_by_size,
     "approx_distinct_partners": report_jobs.approx_distinct_partners,
     "partner_document_kinds": report_jobs.partner_document_kinds,
