@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,19 @@ def folded_name(name: Column) -> Column:
     return F.upper(F.regexp_replace(F.translate(name, *_accented_letters()), "[^A-Za-z0-9]", ""))
 
 
-def _pieces(name: Column, longer_by: int, shifts: range) -> list[Column]:
-    """The places in ``name`` of each third of a name that is ``longer_by`` characters shorter."""
-    length, parts = F.length(name) - longer_by, MAX_EDITS + 1
-    found = []
-    for i in range(parts):
-        start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-        for shift in shifts:
-            at = (start + shift + 1).cast("int")
-            inside = (at >= 1) & (at + end - start - 1 <= F.length(name))
-            piece = F.when(inside, name.substr(at, (end - start).cast("int")))
-            found.append(F.struct(length.alias("length"), F.lit(i).alias("part"), piece.alias("piece")))
-    return found
+def _with_pieces(names: DataFrame, shorter_by: range, shifts: range) -> DataFrame:
+    """``names`` with the places in ``folded`` where each third of a somewhat shorter name can be."""
+    parts = MAX_EDITS + 1
+    places = F.array(*[F.struct(*map(F.lit, x)) for x in product(shorter_by, range(parts), shifts)])
+    start, end = (F.floor(F.col("length") * (F.col("part") + i) / parts).cast("int") for i in (0, 1))
+    return (
+        names.select("*", F.inline(places).alias("less", "part", "shift"))
+        .withColumn("length", F.length("folded") - F.col("less"))
+        .withColumns({"at": start + F.col("shift"), "size": end - start})
+        .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.length("folded")))
+        .withColumn("piece", F.col("folded").substr(F.col("at") + 1, F.col("size")))
+        .select("documento_socio", "folded", "length", "part", "piece")
+    )
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -56,13 +58,10 @@ def similar_names(names: DataFrame) -> DataFrame:
     only those are compared.
     """
     long_enough = names.where(F.length("folded") >= MIN_FUZZY_LENGTH)
-    folded, key = F.col("folded"), ["documento_socio", "length", "part", "piece"]
-    own = F.array(*_pieces(folded, 0, range(1)))
-    sought = F.array(*[p for n in range(MAX_EDITS + 1) for p in _pieces(folded, n, range(-MAX_EDITS, MAX_EDITS + 1))])
-    indexed = long_enough.select("documento_socio", folded.alias("a"), F.inline(own))
-    probes = long_enough.select("documento_socio", folded.alias("b"), F.inline(F.array_distinct(sought)))
+    indexed = _with_pieces(long_enough, range(1), range(1)).withColumnRenamed("folded", "a")
+    probes = _with_pieces(long_enough, range(MAX_EDITS + 1), range(-MAX_EDITS, MAX_EDITS + 1)).withColumnRenamed("folded", "b")
     return (
-        indexed.join(probes.where(F.col("piece").isNotNull()), key)
+        indexed.join(probes, ["documento_socio", "length", "part", "piece"])
         .where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", MAX_EDITS) >= 0))
         .select(_node("documento_socio", "a").alias("src"), _node("documento_socio", "b").alias("dst"))
         .distinct()
