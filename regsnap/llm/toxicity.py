@@ -1,10 +1,11 @@
 """Toxicity of documents by a weighted finite-state pattern grammar.
 
 Two transducers are composed.  The lexical one turns the words of a clause
-into symbols: insult, threat, target, negation, reported speech or other.
+into symbols: insult, threat, person, negation, reported speech and so on.
 The clause one reads the symbols and weighs each insult or threat by how the
 clause uses it: aimed at someone, denied, or quoted.  A document's score sums
-its matched clauses, so a word counts by its role and not by itself.
+its matched clauses, so a word counts by its role and not by itself: "the
+trash is collected" and "the storm destroyed their homes" are ordinary.
 
 Insults differ between languages and corpora, so besides a short built-in
 list the lexical transducer learns word stems from labelled documents.
@@ -17,7 +18,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import ahocorasick
 import pyarrow as pa
@@ -26,19 +27,40 @@ from pyspark.sql import functions as F
 
 INSULTS = "idiot moron imbecile stupid pathetic worthless disgusting scumbag scum loser trash clown dumbass bastard".split()
 THREATS = "kill murder strangle stab shoot hurt destroy crush".split()
-TARGETS = frozenset("you your yourself u he him his she her they them their these those everyone people".split())
-NEGATIONS = frozenset("not never no nobody isn't aren't wasn't weren't don't doesn't didn't won't".split())
-REPORTS = frozenset("said says say saying called calls wrote writes quoted quotes claimed reported alleged".split())
-
-#: How a clause uses a toxic word, as an expression over its symbols, and the factor for its weight.
-#: The first that fits around the word holds.  I insult, H threat, Y target, N negation, R report, x other.
-CLAUSES = [
-    (re.compile(r"Nx{0,2}@"), 0.25),  # "not an idiot"
-    (re.compile(r"R.{0,6}@"), 0.5),  # "he said they are idiots"
-    (re.compile(r"Y[^@]{0,4}@|@x{0,2}Y"), 1.25),  # "you are an idiot", "kill them"
+#: Words that show how a clause uses a toxic one, and their symbols.  "You're" is a person and a form of "be".
+ROLES = {
+    "S": "you u yourself yourselves",
+    "O": "your ur",
+    "T": "he him she her they them these those everyone",
+    "SB": "you're you’re youre",
+    "TB": "he's he’s she's she’s they're they’re",
+    "B": "are is was were be",
+    "D": "a an such so very really just all total complete utter absolute real nothing but",
+    "P": "i i'll i’ll i'm i’m we we'll we’ll we're we’re",
+    "N": "not never no nobody isn't aren't wasn't weren't don't doesn't didn't won't",
+    "R": "said says say saying called calls wrote writes quoted quotes claimed reported alleged",
+}
+SYMBOLS = {word.replace("’", "'"): symbol for symbol, words in ROLES.items() for word in words.split()}
+
+#: Whom a clause aims a toxic word (@) at, and the factor for its weight; the first that fits holds.
+AIMED_INSULTS = [
+    (re.compile(r"[SO]@|SB[DN]{0,4}@|@S"), 1.25),  # "you idiot", "you are such an idiot"
+    (re.compile(r"TB[DN]{0,4}@"), 0.5),  # "he was a clown" may be his trade
+]
+AIMED_THREATS = [
+    (re.compile(r"P[^@]{0,5}@S|^x?@S"), 1.25),  # "I will kill you", but not "smoking can kill you"
+    (re.compile(r"P[^@]{0,5}@T|^x?@T"), 0.5),  # "crush them" may be said of garlic
+]
+#: What takes from the weight, aimed or not.
+SOFTENED = [
+    (re.compile(r"N[^@N]{0,3}@"), 0.25),  # "not an idiot"
+    (re.compile(r"R[^@]{0,6}@"), 0.5),  # "he said they are idiots"
 ]
-#: A threat without a target is an ordinary verb.
-UNAIMED_THREAT = 0.0
+#: A threat without a target is an ordinary verb, and a built-in insult mostly an ordinary word.
+#: A learned one was found in toxic texts only, in languages whose persons aren't listed above.
+UNAIMED = {"H": 0.0, "I": 0.3, "L": 1.0}
+#: Unaimed built-in insults count in full from one in so many characters; a long text may well hold a few.
+CHARS_PER_INSULT = 1000
 BUILT_IN_WEIGHT = 4.0
 #: The least weight of a learned stem: two matched clauses make a text toxic.
 LEARNED_WEIGHT = 1.8
@@ -49,52 +71,68 @@ STEM_LENGTHS = range(3, 9)
 
 @dataclass
 class Grammar:
-    """Weights of insult and threat stems, and the log-odds of a text without any."""
+    """Weights of insult and threat stems, the log-odds of a text without any, and weights of learned insults."""
 
     insults: dict[str, float]
     threats: dict[str, float]
     bias: float
+    learned: dict[str, float] = field(default_factory=dict)
 
     def compiled(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for symbol, stems in (("H", self.threats), ("I", self.insults)):
+        for symbol, stems in (("H", self.threats), ("I", self.insults), ("L", self.learned)):
             for stem, weight in stems.items():
                 found.add_word(stem, (len(stem), symbol, weight))
         found.make_automaton()
         return found
 
 
-def _symbol(word: str) -> str:
-    return "N" if word in NEGATIONS else "R" if word in REPORTS else "Y" if word in TARGETS else "x"
+def _symbols(words: list[str]) -> str:
+    return "".join(SYMBOLS.get(word.replace("’", "'"), "x") for word in words)
 
 
-def clause_factor(text: str, start: int, end: int, symbol: str) -> float:
-    """The factor for the toxic word at ``start`` of lower-cased ``text``, by its clause."""
+def clause_factor(text: str, start: int, end: int, symbol: str) -> tuple[float, bool]:
+    """The factor for the toxic word at ``start`` of lower-cased ``text``, by its clause, and whether it is aimed."""
     # 120 characters hold the words that any clause expression looks at.
     before = CLAUSE_END.split(text[max(0, start - 120) : start])[-1]
     after = CLAUSE_END.split(text[end : end + 120])[0]
     tail = re.match(r"\w*", after)[0]  # the rest of the stem's own word
-    symbols = "".join(map(_symbol, WORD.findall(before)[-8:]))
-    symbols += "@" + "".join(map(_symbol, WORD.findall(after[len(tail) :])[:3]))
-    for pattern, factor in CLAUSES:
-        if pattern.search(symbols):
-            return factor
-    return UNAIMED_THREAT if symbol == "H" else 1.0
+    if symbol == "H" and tail:  # "killed" and "killer" tell of something
+        return 0.0, False
+    symbols = _symbols(WORD.findall(before)[-8:]) + "@" + _symbols(WORD.findall(after[len(tail) :])[:1])
+    aims = AIMED_THREATS if symbol == "H" else AIMED_INSULTS
+    aim = next((factor for pattern, factor in aims if pattern.search(symbols)), None)
+    softened = next((factor for pattern, factor in SOFTENED if pattern.search(symbols)), 1.0)
+    return (UNAIMED[symbol] if aim is None else aim) * softened, aim is not None
 
 
 def score_text(text: str | None, automaton: ahocorasick.Automaton, bias: float) -> tuple[float, int]:
-    """Probability that a text is toxic, and its number of matched clauses."""
+    """Probability that a text is toxic, and its number of matched clauses.
+
+    Of a built-in insult that is never aimed at anyone only one mention
+    counts, and less if the text is long for the number of such mentions.
+    """
     lower = (text or "").lower()
     hits: dict[int, tuple] = {}
     for last, (length, symbol, weight) in automaton.iter(lower):
         start = last - length + 1
         if (start == 0 or not lower[start - 1].isalpha()) and weight > hits.get(start, (0, "", 0.0))[2]:
             hits[start] = (last + 1, symbol, weight)
-    odds, matched = bias, 0
+    odds, matched, mentions = bias, 0, 0
+    mentioned: dict[str, float] = {}
     for start, (end, symbol, weight) in hits.items():
-        if factor := clause_factor(lower, start, end, symbol):
+        factor, aimed = clause_factor(lower, start, end, symbol)
+        if not factor:
+            continue
+        matched += 1
+        if aimed or symbol != "I":
             odds += factor * weight
-            matched += 1
+        else:
+            stem = lower[start:end]
+            mentioned[stem] = max(factor * weight, mentioned.get(stem, 0.0))
+            mentions += 1
+    if mentions:
+        odds += sum(mentioned.values()) * min(1.0, mentions * CHARS_PER_INSULT / len(lower))
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds)))), matched
 
 
@@ -140,8 +178,9 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000,
     chosen by a hash of the id, are used; copies count once.  A stem's weight
     is the lower end of the confidence interval of its log-odds, so rare
     coincidences weigh little.  Stems are taken by falling weight as long as
-    they explain toxic texts that have fewer than two taken stems.  Without
-    toxic examples the built-in words remain.
+    they explain toxic texts that have fewer than two taken stems.  Built-in
+    insults start from a fixed weight, which goes up or down as far as the
+    labelled texts leave no doubt.  Without examples they stay as they are.
     """
     sample = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -160,37 +199,42 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000,
     )
     size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_clean, n_toxic = size.get(0, 0), size.get(1, 0)
+    longest = STEM_LENGTHS[-1]
+    insults = {w[:longest]: BUILT_IN_WEIGHT for w in INSULTS}
+    built_in = F.col("stem").isin(*insults)
+    telling = (F.col("toxic") >= min_toxic) & (F.col("clean") * max(n_toxic, 1) * 20 <= F.col("toxic") * max(n_clean, 1))
     found = (
         texts.mapInArrow(_stem_counts, "stem string, clean bigint, toxic array<bigint>")
         .groupBy("stem")
         .agg(F.sum("clean").alias("clean"), F.flatten(F.collect_list("toxic")).alias("texts"))
         .withColumn("toxic", F.size("texts"))
-        .where((F.col("toxic") >= min_toxic) & (F.col("clean") * max(n_toxic, 1) * 20 <= F.col("toxic") * max(n_clean, 1)))
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "stem")
+        .where(built_in | telling)
+        .orderBy(built_in.desc(), F.desc(F.col("toxic") - F.col("clean")), "stem")
         .limit(20_000)
         .collect()
     )
     texts.unpersist()
-    longest = STEM_LENGTHS[-1]
-    insults = {w[:longest]: BUILT_IN_WEIGHT for w in INSULTS}
+    learned: dict[str, float] = {}
     explained: Counter[int] = Counter()
     rated = []
     for r in found:
         t, c = r["toxic"] + 0.5, r["clean"] + 0.5
-        weight = math.log(t / (n_toxic + 1)) - math.log(c / (n_clean + 1)) - 2 * math.sqrt(1 / t + 1 / c)
+        odds, doubt = math.log(t / (n_toxic + 1)) - math.log(c / (n_clean + 1)), 2 * math.sqrt(1 / t + 1 / c)
+        weight = odds - doubt
         if r["stem"] in insults:
-            insults[r["stem"]] = max(weight, BUILT_IN_WEIGHT)
+            insults[r["stem"]] = max(weight, min(BUILT_IN_WEIGHT, odds + doubt), 0.0)
             explained.update(r["texts"])
         elif weight > 0.5:
             rated.append((weight, len(r["stem"]), r["stem"], r["texts"]))
     for weight, _, stem, texts_of in sorted(rated, reverse=True):  # of nested stems the best stays, of equal ones the longest
-        nested = any(stem[:k] in insults for k in STEM_LENGTHS) or any(s.startswith(stem) for s in insults)
+        taken = insults.keys() | learned.keys()
+        nested = any(stem[:k] in taken for k in STEM_LENGTHS) or any(s.startswith(stem) for s in taken)
         news = sum(explained[t] < 2 for t in texts_of)
         if not nested and news >= max(min_toxic, len(texts_of) / 2):
             explained.update(texts_of)
-            insults[stem] = max(weight, LEARNED_WEIGHT)
+            learned[stem] = max(weight, LEARNED_WEIGHT)
     bias = math.log((n_toxic + 1) / (n_clean + 9)) - 0.5
-    return Grammar(insults, dict.fromkeys(THREATS, BUILT_IN_WEIGHT), bias)
+    return Grammar(insults, dict.fromkeys(THREATS, BUILT_IN_WEIGHT), bias, learned)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:

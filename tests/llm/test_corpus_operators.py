@@ -236,6 +236,24 @@ def test_clauses_weigh_insults_by_their_use():
     assert score("I will kill you") > 0.5 > score("kill the process") == score("")
 
 
+CLEAN = [  # made-up sentences
+    "The trash is collected on Monday.", "She is taking the trash out.", "He was a clown in a circus.", "The loser shakes hands.",
+    "The storm destroyed their homes.", "The frost killed them.", "Smoking can kill you.", "Crush your tablets first.",
+]
+
+
+def test_ordinary_uses_of_toxic_words_stay_clean(spark):
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(340)], "doc_id bigint, toxic int")
+    # Made-up examples: "idiot" only in toxic texts, "trash" in many clean ones.
+    texts = [prose(i, 20) + (" you idiot" if i < 40 else " trash for you" if i % 2 else " you") for i in range(340)]
+    grammar = toxicity.learn_grammar(docs(spark, texts), labels)
+    assert grammar.insults["trash"] < 1 < toxicity.BUILT_IN_WEIGHT <= grammar.insults["idiot"]
+    for g in (grammar, toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 4.8), dict.fromkeys(toxicity.THREATS, 4.0), -2.6)):
+        score = lambda text, g=g: toxicity.score_text(text, g.compiled(), g.bias)[0]
+        assert [t for t in CLEAN if score(t) >= 0.5 or score(prose(1, 3000) + ". " + t) >= 0.5] == []
+        assert min(map(score, ["You are such an idiot.", "You're an idiot", "I will kill you"])) > 0.5
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_held_out_documents_are_told_apart(spark, sf_medium, label):
     documents, labels = (spark.read.parquet(os.path.join(sf_medium, f"{t}.parquet")) for t in ("documents", "labels"))
