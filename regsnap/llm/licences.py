@@ -4,10 +4,15 @@ A text and the known licences are brought to one canonical form: lower case,
 without copyright lines, punctuation and white space, equivalent spellings
 made equal.  Entire texts are then hash-joined with the known ones, and so is
 each line, which finds one-line notices in longer texts.
+
+The long licences are in the folder ``licence_texts``, named by identifier.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,14 @@ SPELLINGS = {
     "https": "http",
     "copyrightowner": "copyrightholder",
 }
-COPYRIGHT_LINE = r"(?m)^[^a-z0-9\n]*(?:copyright|\(c\)|©)[^\n]*[0-9]{4}[^\n]*$"
+#: A line with a year or a place for it, or with "Copyright (c)"; of it only "all rights reserved" at its end stays.
+COPYRIGHT_LINE = (
+    r"(?m)^[^a-z0-9\n]*(?:copyright\s?\(c\)|(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{4}|yyyy|19yy|[<\[{]year))"
+    r"[^\n]*?(all rights reserved)?[^a-z0-9\n]*$"
+)
+ALL_RIGHTS = "All-Rights-Reserved"
+#: That notice as a canonical line.
+ALL_RIGHTS_LINE = r"(?m)^allrightsreserved$"
 
 AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
 TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -62,15 +74,60 @@ and to permit persons to whom the Software is furnished to do so, subject to the
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software."""
 
-#: Known licences and notices: identifier and text.  A text with and without its title is one entry each.
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
+
+#: Short licences: identifier, text and usual titles.
+SHORT = [
+    ("MIT", f"{MIT_GRANT}\n{AS_IS}", ["MIT License", "The MIT License", "The MIT License (MIT)"]),
+    ("ISC", f"{ISC_GRANT}{ISC_CONDITION}\n{ISC_WARRANTY}", ["ISC License", "The ISC License", "ISC License (ISC)"]),
+    ("0BSD", f"{ISC_GRANT}.\n{ISC_WARRANTY}", ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"]),
+    (
+        "BSD-2-Clause",
+        f"{BSD_START}\n{BSD_WARRANTY}",
+        ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "The 2-Clause BSD License", "Simplified BSD License", "BSD License"],
+    ),
+    (
+        "BSD-3-Clause",
+        f"{BSD_START}\n{BSD_THIRD}\n{BSD_WARRANTY}",
+        ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "The 3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD License"],
+    ),
+]
+#: Passages that differ between editions of one long licence.
+EDITIONS = [
+    (r"51\s+Franklin\s+Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
+    (r"GNU\s+Lesser\s+General\s+Public\s+License\s+instead", "GNU Library General Public License instead"),
+    (r"philosophy/why-not-lgpl", "licenses/why-not-lgpl"),
+]
+#: Where the terms of a long licence end; directions for its use may follow.
+TERMS_END = re.compile(r"\n\s*END OF TERMS AND CONDITIONS\s*\n")
+
+
+def _short_licences() -> list[tuple[str, str]]:
+    """Each short licence with and without its titles, its conditions with and without numbers."""
+    texts = [(name, text, ["", *titles]) for name, text, titles in SHORT]
+    texts += [(name, re.sub(r"(?m)^\d\. ", "", text), titles) for name, text, titles in texts if "BSD-" in name]
+    return [(name, f"{title}\n{text}".strip()) for name, text, titles in texts for title in titles]
+
+
+def _long_licences() -> list[tuple[str, str]]:
+    """Each long licence in all its editions, with and without the directions for its use."""
+    found = []
+    for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt")):
+        texts = [path.read_text(encoding="utf-8")]
+        for passage, other in EDITIONS:
+            texts += [new for text in texts if (new := re.sub(passage, other, text)) != text]
+        for text in texts:
+            end = TERMS_END.search(text)
+            forms = [text, text[: end.end()], text[: end.start()]] if end else [text]
+            found += [(path.stem, form) for form in forms]
+    return found
+
+
+#: Known licences and notices: identifier and text.
 LICENCES = [
-    ("MIT", f"{MIT_GRANT}\n{AS_IS}"),
-    ("MIT", f"MIT License\n{MIT_GRANT}\n{AS_IS}"),
-    ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{ISC_WARRANTY}"),
-    ("ISC", f"ISC License\n{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{ISC_WARRANTY}"),
-    ("0BSD", f"{ISC_GRANT}.\n{ISC_WARRANTY}"),
-    ("BSD-2-Clause", f"{BSD_START}\n{BSD_WARRANTY}"),
-    ("BSD-3-Clause", f"{BSD_START}\n{BSD_THIRD}\n{BSD_WARRANTY}"),
+    *_short_licences(),
+    *_long_licences(),
+    (ALL_RIGHTS, "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -92,7 +149,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def canonical_lines(text: Column) -> Column:
     """A text's lines in canonical form; they still end where the text's did."""
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    plain = F.regexp_replace(F.regexp_replace(lowered, COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", "")
+    plain = F.regexp_replace(F.regexp_replace(lowered, COPYRIGHT_LINE, "$1"), r"[^\p{L}\p{N}\n]+", "")
     for other, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     return plain
@@ -103,6 +160,12 @@ def joined(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"), F.lit(""))
 
 
+def entire_text(lines: Column) -> Column:
+    """Canonical lines as one text, without "all rights reserved" unless they say nothing else."""
+    rest = joined(F.regexp_replace(lines, ALL_RIGHTS_LINE, ""))
+    return F.when(rest == "", joined(lines)).otherwise(rest)
+
+
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The licence that a whole text is, and those that its lines name.
 
@@ -111,13 +174,14 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     the sorted identifiers of its lines that are, and ``digest`` is the hash of
     the canonical text, equal for texts that differ only in form.  Null,
     empty and punctuation-only texts have the canonical text '' and match
-    nothing.  Rows with equal ids share their notices.  ``known`` holds
+    nothing.  "All rights reserved" is a notice, but inside a licence it
+    belongs to the copyright lines.  Rows with equal ids share their notices.  ``known`` holds
     ``(licence, text)``, by default this module's; of equal texts the first
     identifier counts.
     """
     known = known_licences(docs.sparkSession) if known is None else known
     known = (
-        known.select("licence", joined(canonical_lines(F.col("text"))).alias("known_text"))
+        known.select("licence", entire_text(canonical_lines(F.col("text"))).alias("known_text"))
         .where("known_text != ''")
         .groupBy("known_text")
         .agg(F.min("licence").alias("licence"))
@@ -130,10 +194,17 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     notices = lines.join(known, same).groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.array_sort(F.collect_set("licence")).alias("notices")
     )
-    entire = texts.select("doc_id", joined(F.col("lines")).alias("entire")).withColumn("digest", F.xxhash64("entire"))
+    entire = texts.select("doc_id", entire_text(F.col("lines")).alias("entire")).withColumn("digest", F.xxhash64("entire"))
+    notices_or_none = F.coalesce("notices", F.array().cast("array<string>"))
+    inside = F.col("licence").isNotNull() & (F.col("licence") != ALL_RIGHTS)
     return (
         entire.join(known, (F.col("digest") == F.col("known_digest")) & (F.col("entire") == F.col("known_text")), "left")
         .select("doc_id", "licence", "digest")
         .join(notices, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-        .select("doc_id", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"), "digest")
+        .select(
+            "doc_id",
+            "licence",
+            F.when(inside, F.array_remove(notices_or_none, ALL_RIGHTS)).otherwise(notices_or_none).alias("notices"),
+            "digest",
+        )
     )

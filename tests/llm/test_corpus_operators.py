@@ -228,6 +228,20 @@ def test_licences_are_found_in_any_form(spark):
     assert rows == {0: (None, []), 1: (None, []), 2: ("MIT", []), 3: ("MIT", []), 4: (None, []), 5: (None, ["MIT"])}
 
 
+def test_long_licences_titles_and_reserved_rights(spark):
+    known = {name: text for name, text in reversed(licences.LICENCES)}
+    texts = {
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n" + known["BSD-3-Clause"],
+        "BSD-2-Clause": "Copyright 2020 Someone. All rights reserved.\n" + known["BSD-2-Clause"],
+        "Apache-2.0": known["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone"),
+        **{name: known[name] for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")},
+    }
+    prose_with_notice = ["Some prose.\nAll rights reserved.", "Some prose.\n© 2020 Someone. All rights reserved.", "All rights reserved."]
+    rows = licences.scan_licences(docs(spark, [*texts.values(), *prose_with_notice])).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == [*texts, None, None, "All-Rights-Reserved"]
+    assert [r.notices for r in rows] == [[]] * len(texts) + [["All-Rights-Reserved"]] * 3
+
+
 def test_clauses_weigh_insults_by_their_use():
     grammar = toxicity.Grammar({"idiot": 4.0}, {"kill": 4.0}, -2.0)
     score = lambda text: toxicity.score_text(text, grammar.compiled(), grammar.bias)[0]
