@@ -69,20 +69,25 @@ def _chosen(round_: Column) -> Column:
     return (F.col("size") <= round_["up_to_size"]) & F.col("place").between(round_["first"], round_["last"])
 
 
-def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    rules = broadcast_below(rules.withColumnRenamed("source", "_source"), MAX_BROADCAST_SOURCES)
+def _with_rules(rows: DataFrame, rules: DataFrame, few: bool | None = None) -> DataFrame:
+    """``rows`` with their source's rule; ``few`` tells whether the rules can be broadcast, if that is known."""
+    rules = rules.withColumnRenamed("source", "_source")
+    if few is None:
+        rules = broadcast_below(rules, MAX_BROADCAST_SOURCES)
+    elif few:
+        rules = F.broadcast(rules)
     return rows.join(rules, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
-def _take_round(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """One more threshold per source, over the documents not taken yet that fit what is left of the budget."""
+def _take_round(rows: DataFrame, rules: DataFrame, few: bool) -> DataFrame:
+    """One more threshold per source, over the documents from place ``next`` on that fit what is left of the budget."""
     state = rules.withColumns({"fits": F.col("left"), "low": F.lit(0).cast("bigint")})
     for level in range(LEVELS):
         bits = HASH_BITS - (level + 1) * BUCKET_BITS
-        free = _with_rules(rows, state).where(
+        free = _with_rules(rows, state, few).where(
             (F.col("size") <= F.col("fits"))
             & F.col("place").between(F.col("low"), F.col("low") + (1 << (bits + BUCKET_BITS)) - 1)
-            & ~F.exists("rounds", _chosen)
+            & (F.col("place") >= F.col("next"))
         )
         buckets = free.groupBy("source", F.shiftright(F.col("place") - F.col("low"), bits).alias("bucket"), "left").agg(
             F.sum("size").alias("size")
@@ -97,39 +102,44 @@ def _take_round(rows: DataFrame, rules: DataFrame) -> DataFrame:
                 F.coalesce(F.min(F.when(~fits, F.col("bucket"))), F.lit(1 << BUCKET_BITS)).alias("bucket"),
             )
         )
+        none_fits = 0 if level else 1 << BUCKET_BITS
         state = stored(
             state.join(found, F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumns(
                 {
                     "left": F.col("left") - F.coalesce("taken", F.lit(0)),
-                    "low": F.col("low") + F.shiftleft(F.coalesce("bucket", F.lit(0)), bits),
+                    "low": F.col("low") + F.shiftleft(F.coalesce("bucket", F.lit(none_fits)), bits),
                 }
             )
             .drop("_source", "taken", "bucket"),
             "mix-state",
         )
-    taken = F.struct(F.col("fits").alias("up_to_size"), F.lit(0).cast("bigint").alias("first"), (F.col("low") - 1).alias("last"))
-    return state.withColumn("rounds", F.concat("rounds", F.array(taken))).drop("fits", "low")
+    taken = F.struct(F.col("fits").alias("up_to_size"), F.col("next").alias("first"), (F.col("low") - 1).alias("last"))
+    return state.withColumns({"rounds": F.concat("rounds", F.array(taken)), "next": F.col("low") + 1}).drop("fits", "low")
 
 
-def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, rounds: int = 2) -> DataFrame:
+def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """How often to take each source's documents, from ``(source, size, place)`` rows.
 
     A source is taken whole as often as its target allows.  The rest is taken
     up to a hash threshold; the first document that doesn't fit is passed
-    over, and a further round fills the gap it leaves with smaller ones.  At
-    last the smallest document left is taken if that comes nearer the target.
+    over, and a further round goes on behind it with those that fit the gap,
+    until none is left that does.  What was passed over never fits later, as
+    the gap only shrinks.  At last the smallest document left is taken if that
+    comes nearer the target.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rules = source_targets(rows, weights, max_repeats).withColumn("repeats", whole.cast("int")).withColumns(
         {
             "left": F.col("target") - F.col("repeats") * F.col("source_size"),
+            "next": F.lit(0).cast("bigint"),
             "rounds": F.array().cast("array<struct<up_to_size:double,first:bigint,last:bigint>>"),
         }
     )
     rules = stored(rules, "mix-targets")
-    for _ in range(rounds):
-        rules = _take_round(rows, rules)
+    few = rules.count() <= MAX_BROADCAST_SOURCES
+    while not rules.where(F.col("next") < 1 << HASH_BITS).isEmpty():
+        rules = _take_round(rows, rules, few)
     nearer = (
         _with_rules(rows, rules)
         .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("left")) & ~F.exists("rounds", _chosen))
@@ -144,7 +154,7 @@ def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repe
     rules = rules.join(nearer, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
         "rounds", F.when(F.col("last").isNull(), F.col("rounds")).otherwise(F.concat("rounds", F.array(one_more)))
     )
-    return stored(rules.drop("_source", "last", "left"), "mix-rules")
+    return stored(rules.drop("_source", "last", "left", "next"), "mix-rules")
 
 
 def copies() -> Column:

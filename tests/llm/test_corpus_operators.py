@@ -150,6 +150,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixed_documents(docs(spark, [None, ""])).count() == 2
 
 
+def test_mix_leaves_no_document_that_fits(spark):
+    rng = random.Random(2)
+    texts = ["w " * (rng.randrange(1500, 4000) if rng.random() < 0.2 else rng.randrange(20, 400)) for _ in range(400)]
+    rows = mixing.mix_sources(docs(spark, texts, list("abcdefgh"))).collect()
+    for source in "abcdefgh":
+        of = [r for r in rows if r.source == source]
+        gap = of[0].target - sum(r["size"] * r.copies for r in of)
+        whole = int(of[0].target // of[0].source_size)
+        assert [r["size"] for r in of if r.copies == whole and r["size"] <= gap] == []
+
+
 @pytest.mark.parametrize("values", [[0], [0, 0, 7], [0, 1 << 40], list(np.cumsum(np.arange(3000) % 701))])
 def test_elias_fano_returns_every_value(values):
     coded = EliasFano.of(np.array(values))
