@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +40,16 @@ def broadcast_below(df: DataFrame, max_rows: int) -> DataFrame:
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its id's text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs whose texts hold at most ``max_bytes`` together, or one text that is longer."""
+    for batch in batches:
+        first, held = 0, 0
+        for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
+            held += size
+            if held > max_bytes and i > first:
+                yield batch.slice(first, i - first)
+                first, held = i, size
+        if batch.num_rows > first:
+            yield batch.slice(first)

@@ -10,8 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap.llm import decontamination, licences, mixing, quality, simhash, token_files, topk, toxicity, urls
-from regsnap.llm.common import fold
+from regsnap.llm import (
+    alignment,
+    collocations,
+    decontamination,
+    extraction,
+    licences,
+    mixing,
+    quality,
+    simhash,
+    token_files,
+    topk,
+    toxicity,
+    urls,
+)
+from regsnap.llm.common import fold, stored
 from regsnap.sources.tables import read_table
 
 TOXIC_FROM = 0.5
@@ -107,3 +120,28 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place and checksum in the token files written of all documents."""
     return token_files.token_corpus(read_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: tokens, common cuts, and how usual its links are in the corpus."""
+    aligned = alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("n_groups", F.col("n_links"))
+    return alignment.link_counts(stored(digested, "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text, by a model learned from the library's labelled pages."""
+    extractor = extraction.learn_extractor(extraction.labelled_pages())
+    return extraction.extract_text(read_table(spark, tables_dir, "pages"), extractor).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
