@@ -7,6 +7,9 @@ local finds of all shards are put together, with room for what shards below
 their support may hold unseen, and what can't reach the count is discarded.
 A second pass counts the remaining phrases exactly in all texts.
 
+This is done first for words and pairs of words.  Longer phrases are only
+mined where all their pairs are frequent, which few are.
+
 Python tasks hash and count words as NumPy arrays; all totals and scores are
 DataFrame operations.
 """
@@ -21,18 +24,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regsnap.llm.common import stored, text_slices
+from regsnap.llm.common import broadcast_below, stored, text_slices
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
-#: Text of one shard, and of one run in the counting pass; a longer text is one of its own.
-SHARD_BYTES = 16 << 20
+#: The least text in one shard, if its task has as much; a shard holds less than twice that or ends in a longer text.
+SHARD_BYTES = 12 << 20
 #: Bytes whose hashes are computed at once.
 BLOCK_BYTES = 1 << 20
 UNKNOWN_LANG = "und"
+MAX_BROADCAST_LANGS = 100_000
 
 KIND = np.zeros(256, np.uint8)
 KIND[list(SPACES)], KIND[list(BREAKS)] = 1, 2
@@ -83,52 +88,77 @@ class Words:
             first = last
         return _mixed(found)
 
-    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For 1 to ``max_words`` words: their number, each phrase's first word, and its hash with its language."""
+    def phrases(
+        self, lengths: range, pairs: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: that number, each phrase's first word, and its hash with its language.
+
+        With a table of ``pairs``, only phrases all of whose pairs are in it.
+        """
         seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs], np.uint64)
         first = np.arange(len(self.hashes))
         hashes = np.zeros(0, np.uint64) if not len(first) else seeds[self.lang]
-        for n in range(1, max_words + 1):
+        frequent = np.zeros(len(first), bool)
+        for n in range(1, lengths.stop):
             there = first + n - 1 < len(self.hashes)
             first, hashes = first[there], hashes[there]
             same = self.piece[first + n - 1] == self.piece[first]
             first, hashes = first[same], hashes[same]
             hashes = _mixed(hashes * np.uint64(BASE) + self.hashes[first + n - 1])
-            yield n, first, hashes
+            if pairs is not None and n > 1:
+                if n == 2:
+                    frequent[first] = _in_table(hashes, pairs)
+                kept = frequent[first + n - 2]
+                first, hashes = first[kept], hashes[kept]
+            if n in lengths:
+                yield n, first, hashes
 
     def phrase(self, first: int, n: int) -> str:
         return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.starts[first : first + n], self.ends[first : first + n])).decode()
 
 
-def _mined(rows: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``(phrase, above)`` for each phrase that reaches its shard's support, with its count above what may go unseen.
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The texts of a task in as few runs as memory allows.
 
-    One row of each shard has no phrase: it tells how much goes unseen there.
+    The rest at the end joins the run before: a small shard of its own would
+    have so low a support that most of its phrases reach it.
+    """
+    full: list[pa.RecordBatch] = []
+    rest: list[pa.RecordBatch] = []
+    for part in text_slices(batches, SHARD_BYTES // 4):
+        rest.append(part)
+        if sum(p.column("text").nbytes for p in rest) >= SHARD_BYTES:
+            if full:
+                yield Words(pa.concat_batches(full))
+            full, rest = rest, []
+    if full or rest:
+        yield Words(pa.concat_batches(full + rest))
+
+
+def _mined(rows: DataFrame, min_count: int, lengths: range, pairs: Broadcast | None) -> DataFrame:
+    """``(hash, above)`` for each phrase that reaches its shard's support, with its count above what may go unseen.
+
+    One row of each shard has no hash: it tells how much goes unseen there.
     """
     total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SHARD_BYTES):
-            words = Words(batch)
+        for words in _shards(batches):
             unseen = math.ceil(min_count * len(words.data) / total) - 1
-            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([unseen])], ["phrase", "above"])
-            for _, _, hashes in words.phrases(max_words):
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([unseen])], ["hash", "above"])
+            for _, _, hashes in words.phrases(lengths, pairs and pairs.value):
                 found, counts = np.unique(hashes, return_counts=True)
                 enough = counts > unseen
                 columns = [pa.array(found[enough].view(np.int64)), pa.array(counts[enough] - unseen)]
-                yield pa.RecordBatch.from_arrays(columns, ["phrase", "above"])
-
-    return rows.mapInArrow(run, "phrase bigint, above bigint")
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "above"])
 
+    return rows.mapInArrow(run, "hash bigint, above bigint")
 
-def _bits(phrase: Column, table_bits: int) -> Column:
-    """The two bits of a phrase in a table of ``2**table_bits`` bits."""
-    return F.array(F.shiftrightunsigned(phrase, 64 - table_bits), phrase.bitwiseAND((1 << table_bits) - 1))
 
-
-def _bit_table(phrases: DataFrame, table_bits: int) -> np.ndarray:
-    """A table of fixed size in which both bits of every phrase are set; others rarely have both."""
-    bits = phrases.select(F.explode(_bits(F.col("phrase"), table_bits)).alias("bit"))
+def _bit_table(phrases: DataFrame, table_bits: int) -> Broadcast:
+    """A table of ``2**table_bits`` bits in which two bits of every phrase's hash are set; others rarely have both."""
+    both = F.array(F.shiftrightunsigned("hash", 64 - table_bits), F.col("hash").bitwiseAND((1 << table_bits) - 1))
+    bits = phrases.select(F.explode(both).alias("bit"))
     cells = (
         bits.groupBy(F.shiftright("bit", 6).alias("cell"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
@@ -136,7 +166,7 @@ def _bit_table(phrases: DataFrame, table_bits: int) -> np.ndarray:
     )
     table = np.zeros(1 << (table_bits - 6), np.uint64)
     table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
-    return table
+    return phrases.sparkSession.sparkContext.broadcast(table)
 
 
 def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -147,6 +177,31 @@ def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return found
 
 
+def _phrase_counts(rows: DataFrame, min_count: int, lengths: range, table_bits: int, pairs: Broadcast | None = None) -> DataFrame:
+    """Phrases of the given lengths that occur at least ``min_count`` times: mined in shards, then counted in all texts."""
+    mined = stored(_mined(rows, min_count, lengths, pairs), "mined-phrases")
+    unseen = mined.where("hash is null").agg(F.sum("above")).first()[0] or 0
+    candidates = mined.where("hash is not null").groupBy("hash").agg(F.sum("above").alias("above"))
+    table = _bit_table(candidates.where(F.col("above") + unseen >= min_count), table_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _shards(batches):
+            if 1 in lengths:
+                yield _counted(words.langs, [""] * len(words.langs), 0, None, np.bincount(words.lang, minlength=len(words.langs)))
+            for n, first, hashes in words.phrases(lengths, pairs and pairs.value):
+                there = _in_table(hashes, table.value)
+                found, at, counts = np.unique(hashes[there], return_index=True, return_counts=True)
+                at = first[there][at]
+                yield _counted([words.langs[i] for i in words.lang[at]], [words.phrase(i, n) for i in at], n, found, counts)
+
+    counted = rows.mapInArrow(run, "lang string, phrase string, n_words int, hash bigint, count bigint")
+    return (
+        counted.groupBy("lang", "phrase", "n_words", "hash")
+        .agg(F.sum("count").alias("count"))
+        .where((F.col("count") >= min_count) | (F.col("n_words") == 0))
+    )
+
+
 def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5, table_bits: int = 26) -> DataFrame:
     """``(lang, phrase, n_words, count)`` of every phrase of 1 to ``max_words`` words with at least ``min_count`` occurrences.
 
@@ -159,36 +214,23 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5, tab
     its phrases lets others through, which are counted in vain but change nothing.
     """
     rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    mined = stored(_mined(rows, min_count, max_words), "mined-phrases")
-    unseen = mined.where("phrase is null").agg(F.sum("above")).first()[0] or 0
-    candidates = mined.where("phrase is not null").groupBy("phrase").agg(F.sum("above").alias("above"))
-    table = docs.sparkSession.sparkContext.broadcast(
-        _bit_table(candidates.where(F.col("above") + unseen >= min_count), table_bits)
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SHARD_BYTES):
-            words = Words(batch)
-            per_lang = np.bincount(words.lang, minlength=len(words.langs))
-            yield _counted(words.langs, [""] * len(words.langs), 0, per_lang)
-            for n, first, hashes in words.phrases(max_words):
-                there = _in_table(hashes, table.value)
-                _, at, counts = np.unique(hashes[there], return_index=True, return_counts=True)
-                at = first[there][at]
-                langs = [words.langs[i] for i in words.lang[at]]
-                yield _counted(langs, [words.phrase(i, n) for i in at], n, counts)
-
-    counted = rows.mapInArrow(run, "lang string, phrase string, n_words int, count bigint")
-    return (
-        counted.groupBy("lang", "phrase", "n_words")
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= min_count) | (F.col("n_words") == 0))
-    )
+    short = stored(_phrase_counts(rows, min_count, range(1, 3), table_bits), "short-phrases")
+    pairs = _bit_table(short.where("n_words = 2"), table_bits)
+    longer = _phrase_counts(rows, min_count, range(3, max_words + 1), table_bits, pairs)
+    return short.union(longer).where(F.col("n_words") <= max_words).drop("hash")
 
 
-def _counted(langs: list[str], phrases: list[str], n_words: int, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(np.full(len(langs), n_words, np.int32)), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "count"])
+def _counted(
+    langs: list[str], phrases: list[str], n_words: int, hashes: np.ndarray | None, counts: np.ndarray
+) -> pa.RecordBatch:
+    columns = [
+        pa.array(langs, pa.string()),
+        pa.array(phrases, pa.string()),
+        pa.array(np.full(len(langs), n_words, np.int32)),
+        pa.nulls(len(langs), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64)),
+        pa.array(counts, pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "hash", "count"])
 
 
 def _joined_words(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -227,7 +269,7 @@ def collocations(
     scored = (
         cuts.join(left, ["lang", "first"])
         .join(right, ["lang", "rest"])
-        .join(totals, "lang")
+        .join(broadcast_below(totals, MAX_BROADCAST_LANGS), "lang")
         .withColumn("score", score)
         .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
