@@ -166,7 +166,43 @@ def test_jdbc_append_adds_rows_and_creates_with_declared_types(spark, sf_small):
     assert types["qtde_socios"] == "int" and types["doc_alvo"] == "boolean" and types["cnpj"] == "bigint"
 
 
-def test_overlong_names_stop_an_export_before_it_writes(spark):
-    row = spark.createDataFrame([("x" * 256,)], "razao_social string")
-    with pytest.raises(ValueError, match="256 characters of 255"):
-        jdbc.publish(row, L.SILVER_COMPANIES_TABLE, "jdbc:mysql://nowhere/registry")
+def declared_types(spark, url: str, table: str) -> dict[str, str]:
+    """The column types that the database itself lists."""
+    query = f"""(SELECT c.COLUMNNAME AS n, CAST(c.COLUMNDATATYPE AS VARCHAR(60)) AS t FROM SYS.SYSCOLUMNS c
+                JOIN SYS.SYSTABLES s ON c.REFERENCEID = s.TABLEID WHERE s.TABLENAME = '{table.upper()}') x"""
+    return {r[0]: r[1].removesuffix(" NOT NULL") for r in jdbc.read_table(spark, url, query).collect()}
+
+
+def test_long_texts_are_shortened_and_kept_beside(spark, sf_small):
+    url = jdbc.default_url(tempfile.mkdtemp(prefix="long-db-", dir="/tmp"))
+    companies = ctx.silver_companies_view(spark, sf_small).limit(5).withColumn("razao_social", F.lit("É" * 200 + "x" * 100))
+    companies = companies.union(companies.withColumn("razao_social", F.lit(None).cast("string")))
+    jdbc.publish(companies, L.SILVER_COMPANIES_TABLE, url)
+    stored = jdbc.read_table(spark, url, L.SILVER_COMPANIES_TABLE)
+    assert [r[0] for r in stored.select("razao_social").distinct().orderBy("razao_social").collect()] == [None, "É" * 200 + "x" * 55]
+    texts = jdbc.read_table(spark, url, L.SILVER_COMPANIES_TABLE + jdbc.LONG_TEXTS)
+    assert {(r.coluna, r.texto) for r in texts.collect()} == {("razao_social", "É" * 200 + "x" * 100)}
+    assert jdbc.count_shortened(spark, url, L.SILVER_COMPANIES_TABLE) == 5
+    assert declared_types(spark, url, L.SILVER_COMPANIES_TABLE) == L.EXPORT_COLUMN_TYPES[L.SILVER_COMPANIES_TABLE] | {
+        c: "INTEGER" for c in ("natureza_juridica", "qualificao_responsavel", "cod_porte")
+    }
+    with pytest.raises(ValueError, match="too long for razao_social"):
+        jdbc.append(companies, L.SILVER_COMPANIES_TABLE, url)
+    assert jdbc.read_table(spark, url, L.SILVER_COMPANIES_TABLE).count() == 10
+
+
+@pytest.mark.parametrize("step", ["_fill", "_swap_in"])
+def test_a_stopped_export_leaves_the_earlier_rows(spark, sf_small, monkeypatch, step):
+    url = jdbc.default_url(tempfile.mkdtemp(prefix="stopped-db-", dir="/tmp"))
+    partners = ctx.silver_partners_view(spark, sf_small)
+    jdbc.publish(partners.limit(7), L.SILVER_PARTNERS_TABLE, url)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(jdbc, step, stop)
+        jdbc.publish(partners.limit(9), L.SILVER_PARTNERS_TABLE, url)
+    assert jdbc.read_table(spark, url, L.SILVER_PARTNERS_TABLE).count() == 7
+    jdbc.publish(partners.limit(9), L.SILVER_PARTNERS_TABLE, url)
+    assert jdbc.read_table(spark, url, L.SILVER_PARTNERS_TABLE).count() == 9
