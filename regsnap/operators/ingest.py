@@ -10,7 +10,10 @@ returns one status row per item.  No payload passes through the driver.
 
 from __future__ import annotations
 
+import hashlib
+import http.client
 import os
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -285,6 +288,7 @@ def listed_archives(fetches: DataFrame, start: str, end: str, base_url: str) ->
 FETCH_SCHEMA = "month string, archive string, url string, path string, status string, http_status int, bytes bigint, error string"
 EXTRACT_SCHEMA = "archive string, month string, member string, file_name string, status string, lines bigint, bytes bigint"
 COPY_SCHEMA = "file_name string, status string, bytes bigint"
+SYNC_SCHEMA = "file_name string, action string, bytes_sent bigint, size bigint, sha256 string"
 
 _CHUNK = 1 << 20
 
@@ -305,10 +309,49 @@ def _filesystem_resolver():
     return resolve
 
 
-def _fetch_partition(dest: str, opener=None):
+def _fetch_partition(dest: str, opener=None, retries: int = 3, wait: float = 1.0):
     filesystem = _filesystem_resolver()
     open_url = opener or partial(urllib.request.urlopen, timeout=DOWNLOAD_TIMEOUT)
 
+    def download(url, fs, tmp):
+        """Write a body to ``tmp``; a cut connection goes on from the byte where it broke, if the server can."""
+        tries, size, head, total, version, out = 0, 0, b"", None, None, None
+        try:
+            while True:
+                try:
+                    request = url
+                    if size:
+                        request = urllib.request.Request(url, headers={"Range": f"bytes={size}-"})
+                        if version:  # a file that changed meanwhile comes whole
+                            request.add_header("If-Range", version)
+                    with open_url(request) as resp:
+                        code = getattr(resp, "status", None) or 200
+                        headers = getattr(resp, "headers", None) or {}
+                        if out is None or code != 206:
+                            if out is not None:
+                                out.close()
+                            out, size, head = fs.open_output_stream(tmp), 0, b""
+                            length = headers.get("Content-Length")
+                            total = None if length is None else int(length)
+                            version = headers.get("ETag") or headers.get("Last-Modified")
+                        while buf := resp.read(_CHUNK):
+                            head = head or buf[:4]
+                            out.write(buf)
+                            size += len(buf)
+                    if total is not None and size != total:
+                        raise OSError(f"the body ended after {size} of {total} bytes")
+                    return code if code != 206 else 200, size, head
+                except (urllib.error.HTTPError, FileNotFoundError):
+                    raise  # an answer, not a cut connection
+                except (OSError, http.client.HTTPException) as exc:
+                    if isinstance(getattr(exc, "reason", None), FileNotFoundError) or tries >= retries:
+                        raise
+                    time.sleep(wait * 2**tries)
+                    tries += 1
+        finally:
+            if out is not None:
+                out.close()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import posixpath
 
@@ -324,22 +367,7 @@ def _fetch_partition(dest: str, opener=None):
                 status, code, size, error = "ok", None, None, None
                 try:
                     fs.create_dir(folder, recursive=True)
-                    size = 0
-                    head = b""
-                    with open_url(row.url) as resp:
-                        code = getattr(resp, "status", None) or 200
-                        with fs.open_output_stream(tmp) as fh:
-                            while True:
-                                buf = resp.read(_CHUNK)
-                                if not buf:
-                                    break
-                                if size == 0:
-                                    head = buf[:4]
-                                fh.write(buf)
-                                size += len(buf)
-                        expected = (getattr(resp, "headers", None) or {}).get("Content-Length")
-                    if expected is not None and int(expected) != size:
-                        raise OSError(f"the body ended after {size} of {expected} bytes")
+                    code, size, head = download(row.url, fs, tmp)
                     if head.startswith(b"PK"):
                         fs.move(tmp, target)
                     else:
@@ -364,17 +392,21 @@ def _fetch_partition(dest: str, opener=None):
     return run
 
 
-def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = None, opener=None) -> DataFrame:
+def fetch_archives(
+    manifest: DataFrame, dest: str, parallelism: int | None = None, opener=None, retries: int = 3, wait: float = 1.0
+) -> DataFrame:
     """Download every archive of a manifest to ``dest/<month>/<archive>.zip``, in parallel.
 
     One status row per archive: ok, not_found, bad_request, unauthorized,
     forbidden, http_error, bad_zip or download_error.  Each task streams its
     archives to storage in chunks; a partial download never carries the
-    final name.
+    final name.  A connection that breaks is opened again up to ``retries``
+    times, after ``wait`` seconds and twice as long each time, and asks for the
+    missing bytes only.
     """
     n = parallelism or manifest.sparkSession.sparkContext.defaultParallelism
     return manifest.select("month", "archive", "url").repartition(n, "url").mapInPandas(
-        _fetch_partition(dest, opener), FETCH_SCHEMA
+        _fetch_partition(dest, opener, retries, wait), FETCH_SCHEMA
     )
 
 
@@ -499,3 +531,76 @@ def copy_files(plan: DataFrame, source_dir: str, dest_dir: str, parallelism: int
     return plan.select("file_name").repartition(n, "file_name").mapInPandas(
         _copy_partition(source_dir, dest_dir), COPY_SCHEMA
     )
+
+
+def _sync_partition(source_dir: str, dest_dir: str):
+    filesystem = _filesystem_resolver()
+
+    def digest(stream):
+        found = hashlib.sha256()
+        while buf := stream.read(_CHUNK):
+            found.update(buf)
+        return found.hexdigest()
+
+    def sync(src_fs, src, dst_fs, target):
+        from pyarrow import fs as pafs
+
+        there = dst_fs.get_file_info(target)
+        size = src_fs.get_file_info(src).size
+        with src_fs.open_input_stream(src) as own:
+            wanted = digest(own)
+        action, kept = "copied", 0
+        if there.type != pafs.FileType.NotFound:
+            action = "replaced"
+            if there.size <= size:  # is the copy the beginning of the file, or all of it?
+                with src_fs.open_input_stream(src) as own, dst_fs.open_input_stream(target) as copy:
+                    while (buf := copy.read(_CHUNK)) and own.read(len(buf)) == buf:
+                        kept += len(buf)
+                if kept == there.size == size:
+                    return "kept", 0, size, wanted
+                action, kept = ("continued", kept) if kept == there.size else ("replaced", 0)
+        tmp = f"{target}.{uuid.uuid4().hex}.part"
+        try:
+            with dst_fs.open_output_stream(tmp) as out:
+                if kept:  # what is there already doesn't come from the source again
+                    with dst_fs.open_input_stream(target) as copy:
+                        while buf := copy.read(_CHUNK):
+                            out.write(buf)
+                with src_fs.open_input_file(src) as own:
+                    own.seek(kept)
+                    while buf := own.read(_CHUNK):
+                        out.write(buf)
+            with dst_fs.open_input_stream(tmp) as copy:
+                found = digest(copy)
+            if found != wanted:
+                raise OSError(f"the copy of {src} differs from it")
+            dst_fs.move(tmp, target)
+        except BaseException:
+            if dst_fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+                dst_fs.delete_file(tmp)
+            raise
+        return action, size - kept, size, found
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (src_fs, src_root), (dst_fs, dst_root) = filesystem(source_dir), filesystem(dest_dir)
+        dst_fs.create_dir(dst_root, recursive=True)
+        for pdf in batches:
+            out = [(name, *sync(src_fs, f"{src_root}/{name}", dst_fs, f"{dst_root}/{name}")) for name in pdf["file_name"]]
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in SYNC_SCHEMA.split(", ")])
+
+    return run
+
+
+def sync_files(files: DataFrame, source_dir: str, dest_dir: str, parallelism: int | None = None) -> DataFrame:
+    """Make ``dest_dir`` hold every file (``file_name``) of ``source_dir`` unchanged, by content and not by size alone.
+
+    A missing file is ``copied``, a copy that is a shorter beginning of its
+    file ``continued``, an equal one ``kept`` and any other ``replaced``.
+    ``bytes_sent`` counts what was read from the source for it.  New content
+    gets the final name only once its SHA-256 is that of the source, so a
+    rerun after a stop sends only what is missing or damaged.
+    """
+    n = parallelism or files.sparkSession.sparkContext.defaultParallelism
+    return files.select("file_name").repartition(n, "file_name").mapInPandas(
+        _sync_partition(source_dir, dest_dir), SYNC_SCHEMA
+    )
