@@ -4,7 +4,9 @@ A source's words are taken by whole documents, each up to a few times.
 Documents are in the order of a hash of their id, which is never sorted:
 word counts are summed by source and hash bucket, the bucket in which the
 budget ends is found, and only that bucket is summed again more finely.
-The result is one hash threshold per source, and a filter applies it.
+The result is one hash threshold per source, and a filter applies it.  What
+is left of the budget, less than the document that didn't fit, is filled
+with a few single documents behind the threshold.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS, LEVELS = 12, 3
 HASH_BITS = BUCKET_BITS * LEVELS
 MAX_BROADCAST_SOURCES = 100_000
+#: Documents of each magnitude that may fill a gap.
+FILLERS = 64
 
 
 def n_words(text: Column) -> Column:
@@ -65,10 +69,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     )
 
 
-def _chosen(round_: Column) -> Column:
-    return (F.col("size") <= round_["up_to_size"]) & F.col("place").between(round_["first"], round_["last"])
-
-
 def _with_rules(rows: DataFrame, rules: DataFrame, few: bool | None = None) -> DataFrame:
     """``rows`` with their source's rule; ``few`` tells whether the rules can be broadcast, if that is known."""
     rules = rules.withColumnRenamed("source", "_source")
@@ -79,17 +79,15 @@ def _with_rules(rows: DataFrame, rules: DataFrame, few: bool | None = None) -> D
     return rows.join(rules, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
-def _take_round(rows: DataFrame, rules: DataFrame, few: bool) -> DataFrame:
-    """One more threshold per source, over the documents from place ``next`` on that fit what is left of the budget."""
-    state = rules.withColumns({"fits": F.col("left"), "low": F.lit(0).cast("bigint")})
+def _threshold(rows: DataFrame, rules: DataFrame, few: bool) -> DataFrame:
+    """``rules`` with the hash threshold up to which each source's documents fit into what is left of its budget."""
+    state = rules.withColumn("low", F.lit(0).cast("bigint"))
     for level in range(LEVELS):
         bits = HASH_BITS - (level + 1) * BUCKET_BITS
-        free = _with_rules(rows, state, few).where(
-            (F.col("size") <= F.col("fits"))
-            & F.col("place").between(F.col("low"), F.col("low") + (1 << (bits + BUCKET_BITS)) - 1)
-            & (F.col("place") >= F.col("next"))
+        open_ = _with_rules(rows, state, few).where(
+            F.col("place").between(F.col("low"), F.col("low") + (1 << (bits + BUCKET_BITS)) - 1)
         )
-        buckets = free.groupBy("source", F.shiftright(F.col("place") - F.col("low"), bits).alias("bucket"), "left").agg(
+        buckets = open_.groupBy("source", F.shiftright(F.col("place") - F.col("low"), bits).alias("bucket"), "left").agg(
             F.sum("size").alias("size")
         )
         upto = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
@@ -114,52 +112,71 @@ def _take_round(rows: DataFrame, rules: DataFrame, few: bool) -> DataFrame:
             .drop("_source", "taken", "bucket"),
             "mix-state",
         )
-    taken = F.struct(F.col("fits").alias("up_to_size"), F.col("next").alias("first"), (F.col("low") - 1).alias("last"))
-    return state.withColumns({"rounds": F.concat("rounds", F.array(taken)), "next": F.col("low") + 1}).drop("fits", "low")
+    return state.withColumnRenamed("low", "threshold")
 
 
-def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """How often to take each source's documents, from ``(source, size, place)`` rows.
+def _gap_fillers(rows: DataFrame, rules: DataFrame, few: bool) -> DataFrame:
+    """``(source, singles)``: places of documents behind the threshold that fill what is left of the budget.
 
-    A source is taken whole as often as its target allows.  The rest is taken
-    up to a hash threshold; the first document that doesn't fit is passed
-    over, and a further round goes on behind it with those that fit the gap,
-    until none is left that does.  What was passed over never fits later, as
-    the gap only shrinks.  At last the smallest document left is taken if that
-    comes nearer the target.
+    Of each size between two powers of 2, the ``FILLERS`` smallest documents
+    are looked at, from large to small, and taken if they fit.  The gap is less
+    than one document, so it seldom takes more of one magnitude.
+    The smallest document left is taken if that comes nearer the target.
     """
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rules = source_targets(rows, weights, max_repeats).withColumn("repeats", whole.cast("int")).withColumns(
-        {
-            "left": F.col("target") - F.col("repeats") * F.col("source_size"),
-            "next": F.lit(0).cast("bigint"),
-            "rounds": F.array().cast("array<struct<up_to_size:double,first:bigint,last:bigint>>"),
-        }
+    of_size = Window.partitionBy("source", "magnitude").orderBy("size", "place")
+    candidates = (
+        _with_rules(rows, rules, few)
+        .where((F.col("place") >= F.col("threshold")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left")))
+        .select("source", "size", "place", "left", F.floor(F.log2("size")).alias("magnitude"))
+        .withColumn("nth", F.dense_rank().over(of_size))  # repeated rows share a place, and are taken together
+        .where(F.col("nth") <= FILLERS)
+        .groupBy("source", "place", "left")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("source", "left")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("found"))
     )
-    rules = stored(rules, "mix-targets")
-    few = rules.count() <= MAX_BROADCAST_SOURCES
-    while not rules.where(F.col("next") < 1 << HASH_BITS).isEmpty():
-        rules = _take_round(rows, rules, few)
-    nearer = (
-        _with_rules(rows, rules)
-        .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("left")) & ~F.exists("rounds", _chosen))
-        .groupBy(F.col("source").alias("_source"))
-        .agg(F.min(F.struct("size", "place")).alias("last"))
+    start = F.struct(F.col("left"), F.array().cast("array<bigint>").alias("singles"))
+    filled = F.aggregate(
+        "found",
+        start,
+        lambda a, x: F.when(
+            x["size"] <= a["left"],
+            F.struct((a["left"] - x["size"]).alias("left"), F.array_append(a["singles"], x["place"]).alias("singles")),
+        ).otherwise(a),
     )
-    one_more = F.struct(
-        F.col("last.size").cast("double").alias("up_to_size"),
-        F.col("last.place").alias("first"),
-        F.col("last.place").alias("last"),
+    nearer = F.filter(
+        "found", lambda x: ~F.array_contains(F.col("filled.singles"), x["place"]) & (x["size"] < 2 * F.col("filled.left"))
     )
-    rules = rules.join(nearer, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
-        "rounds", F.when(F.col("last").isNull(), F.col("rounds")).otherwise(F.concat("rounds", F.array(one_more)))
+    last = F.transform(F.slice(F.reverse(nearer), 1, 1), lambda x: x["place"])
+    return candidates.withColumn("filled", filled).select(
+        F.col("source").alias("_source"), F.concat("filled.singles", last).alias("singles")
     )
-    return stored(rules.drop("_source", "last", "left", "next"), "mix-rules")
+
+
+def mixing_rules(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """How often to take each source's documents, from ``(source, size, place)`` rows.
+
+    A source is taken whole (``repeats``) as often as its target allows.  The
+    rest is taken up to a hash ``threshold``, and ``singles`` behind it fill
+    the gap.  The number of jobs is the same for any data.
+    """
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    rules = source_targets(rows, weights, max_repeats).withColumn("repeats", whole.cast("int"))
+    rules = stored(rules.withColumn("left", F.col("target") - F.col("repeats") * F.col("source_size")), "mix-targets")
+    few = rules.count() <= MAX_BROADCAST_SOURCES
+    rules = _threshold(rows, rules, few)
+    rules = rules.join(_gap_fillers(rows, rules, few), F.col("source").eqNullSafe(F.col("_source")), "left")
+    singles = F.coalesce("singles", F.array().cast("array<bigint>"))
+    return stored(rules.withColumn("singles", singles).drop("_source", "left"), "mix-rules")
 
 
 def copies() -> Column:
-    """How often a row joined with its source's rule is taken."""
-    return F.col("repeats") + F.exists("rounds", _chosen).cast("int")
+    """How often a row joined with its source's rule is taken.
+
+    An empty document costs nothing and is taken as often as its source is taken whole, or once.
+    """
+    once_more = (F.col("place") < F.col("threshold")) | F.array_contains("singles", F.col("place"))
+    return F.when(F.col("size") > 0, F.col("repeats") + once_more.cast("int")).otherwise(F.greatest("repeats", F.lit(1)))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:

@@ -150,6 +150,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixed_documents(docs(spark, [None, ""])).count() == 2
 
 
+def test_empty_documents_are_never_taken_more_often_than_others(spark):
+    """A small source beside a large one is at its limit of three copies, and so are its empty documents."""
+    texts = [prose(0, 40) + " end", "", None, *(prose(i, 400) for i in range(1, 9))]
+    sources = ["small"] * 3 + ["large"] * 8
+    df = spark.createDataFrame(list(zip(range(len(texts)), texts, sources)), "doc_id int, text string, source string")
+    rows = {r.doc_id: r for r in mixing.mix_sources(df).collect()}
+    assert rows[0].target == 3 * rows[0].source_size
+    assert [rows[i].copies for i in range(3)] == [3, 3, 3] and max(r.copies for r in rows.values()) == 3
+
+
 def test_mix_leaves_no_document_that_fits(spark):
     rng = random.Random(2)
     texts = ["w " * (rng.randrange(1500, 4000) if rng.random() < 0.2 else rng.randrange(20, 400)) for _ in range(400)]
