@@ -116,6 +116,39 @@ def test_passages_match_a_plain_search(spark):
     assert decontamination.find_passages(docs(spark, []), benchmark).count() == 0
 
 
+def test_a_million_equal_words(spark):
+    """An item that repeats itself is looked for by its different windows, so that a repetitive text stays linear."""
+    benchmark = spark.createDataFrame([(1, "0 " * 100), (2, "0 1 " * 30)], "item_id bigint, text string")
+    texts = spark.createDataFrame([(1, "0 " * 1_000_000), (2, "1 0 " * 20 + "x"), (3, "0 " * 9)], "doc_id bigint, text string")
+    found = decontamination.find_passages(texts, benchmark)
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
+    rows = found.select("doc.doc_id", decontamination.hit_words(F.col("passages")), items).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 1_000_000, [1]), (2, 40, [2]), (3, 0, [])]
+
+
+def test_near_passages_survive_edits(spark):
+    """Changed, added and left-out words; scattered and reversed ones are no passage."""
+    item = prose(7, 40).split()
+    edited = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    texts = [
+        " ".join(["before"] * 5 + item + ["after"]),
+        " ".join(edited),
+        " ".join(item[:10] + ["put", "in"] + item[12:25] + item[27:]),
+        " ".join(w for x in item for w in (x, *["far"] * 30)),
+        " ".join(reversed(item)),
+        " ".join(item[:8]),
+        None,
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, ""), (3, prose(8, 40))], "item_id bigint, text string")
+    # Words that other documents hold too are the common ones; which eight are rarest then follows from the texts.
+    near = decontamination.find_near_passages(docs(spark, texts), benchmark, rare_words=40, share=0.7, slack=6).collect()
+    assert {(r.doc_id, r.item_id) for r in near} == {(0, 1), (1, 1), (2, 1)}
+    assert max(r.length for r in near if r.doc_id == 0) == 40 and min(r.start for r in near if r.doc_id == 0) == 5
+    exact = decontamination.find_passages(docs(spark, texts), benchmark, window=15)
+    assert [r.doc_id for r in exact.where(F.size("passages") > 0).select("doc.doc_id").collect()] == [0]
+    assert decontamination.find_near_passages(docs(spark, []), benchmark).count() == 0
+
+
 def plain_targets(sizes: dict, weights=(1, 2, 3), most=3) -> dict:
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
