@@ -34,6 +34,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 #: The least text in one shard, if its task has as much; a shard holds less than twice that or ends in a longer text.
 SHARD_BYTES = 12 << 20
+#: Text that is counted at once in the second pass, where small runs only cost more rows to add up.
+RUN_BYTES = 4 << 20
 #: Bytes whose hashes are computed at once.
 BLOCK_BYTES = 1 << 20
 UNKNOWN_LANG = "und"
@@ -64,7 +66,8 @@ class Words:
         texts = pc.fill_null(batch.column("text"), "").cast(pa.binary()).to_pylist()
         self.data = LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]  # a line end parts two texts
         kind = KIND[self.data]
-        edges = np.flatnonzero(np.diff(kind == 0, prepend=False, append=False))
+        narrow = np.int32 if len(kind) < 1 << 31 else np.int64
+        edges = np.flatnonzero(np.diff(kind == 0, prepend=False, append=False)).astype(narrow)
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.cumsum(kind == 2, dtype=np.int32)[self.starts]
         langs = pc.fill_null(batch.column("lang"), UNKNOWN_LANG).dictionary_encode()
@@ -96,7 +99,7 @@ class Words:
         With a table of ``pairs``, only phrases all of whose pairs are in it.
         """
         seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs], np.uint64)
-        first = np.arange(len(self.hashes))
+        first = np.arange(len(self.hashes), dtype=self.starts.dtype)
         hashes = np.zeros(0, np.uint64) if not len(first) else seeds[self.lang]
         frequent = np.zeros(len(first), bool)
         for n in range(1, lengths.stop):
@@ -185,7 +188,7 @@ def _phrase_counts(rows: DataFrame, min_count: int, lengths: range, table_bits:
     table = _bit_table(candidates.where(F.col("above") + unseen >= min_count), table_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _shards(batches):
+        for words in map(Words, text_slices(batches, RUN_BYTES)):
             if 1 in lengths:
                 yield _counted(words.langs, [""] * len(words.langs), 0, None, np.bincount(words.lang, minlength=len(words.langs)))
             for n, first, hashes in words.phrases(lengths, pairs and pairs.value):

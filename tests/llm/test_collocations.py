@@ -55,6 +55,7 @@ def made_up_rows() -> list[tuple[str | None, str | None]]:
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
 def test_collocations_match_counting_every_phrase(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(collocations, "RUN_BYTES", shard_bytes)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "x", 0) for r in rows], "text string, lang string, phrase string, count int")
     got = collocations.collocations(docs, min_count=12, top=40)
