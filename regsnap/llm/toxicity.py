@@ -237,14 +237,15 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000,
     return Grammar(insults, dict.fromkeys(THREATS, BUILT_IN_WEIGHT), bias, learned)
 
 
-def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``(doc_id, score, n_clauses)`` for every row of ``docs``, from the whole text alone.
+def score_rows(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    """``(doc, score, n_clauses)`` for every row of ``docs``, with its columns as a struct, from the whole text alone.
 
     ``score`` is between 0 and 1, higher for toxic texts.  Null and empty
     texts match nothing and get the score of a text without toxic clauses.
-    Repeated rows are scored each; other columns are not read.
+    Repeated rows are scored each.
     """
-    schema = docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("n_clauses")).schema
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").cast("string").alias("text"))
+    schema = rows.select("doc", F.lit(0.0).alias("score"), F.lit(0).alias("n_clauses")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = grammar.compiled()
@@ -252,7 +253,17 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
             found = [score_text(t.as_py(), automaton, grammar.bias) for t in batch.column("text")]
             scores, clauses = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(clauses, pa.int32())], schema.names
+                [batch.column("doc"), pa.array(scores, pa.float64()), pa.array(clauses, pa.int32())], schema.names
             )
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    """``(doc_id, score, n_clauses)`` for every row of ``docs``; ``score_rows`` tells how."""
+    return score_rows(docs.select("doc_id", "text"), grammar).select("doc.doc_id", "score", "n_clauses")
+
+
+def drop_toxic(docs: DataFrame, grammar: Grammar, toxic_from: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``toxic_from`` or more, whatever their ids."""
+    return score_rows(docs, grammar).where(F.col("score") < toxic_from).select("doc.*")

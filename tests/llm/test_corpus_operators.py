@@ -351,3 +351,12 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, sf_small):
         assert after.count() > 0 and after.select("doc_id").distinct().count() <= kept.select("doc_id").distinct().count()
         kept = after.checkpoint()
     assert corpus_pipeline.run(spark, sf_small).count() == kept.count()
+
+
+def test_toxic_rows_go_whatever_their_ids(spark):
+    """Made-up rows: one without an id, and a clean one that shares its id with a toxic one."""
+    grammar = toxicity.Grammar({"idiot": 4.0}, {}, -2.0)
+    rows = [(1, "You are such an idiot, you idiot."), (1, "A quiet day."), (None, "You are such an idiot, you idiot."), (2, None)]
+    df = spark.createDataFrame([(*r, "x", 0.5) for r in rows], "doc_id int, text string, doc string, score double")
+    kept = toxicity.drop_toxic(df, grammar)
+    assert kept.columns == df.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "A quiet day."), (2, None)]
