@@ -15,9 +15,7 @@ from regsnap.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar doesn't reject."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_grammar(spark, sf_dir))
-    toxic = scored.where(scored.score >= queries.TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, queries.toxicity_grammar(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
