@@ -130,7 +130,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     rest: list[pa.RecordBatch] = []
     for part in text_slices(batches, SHARD_BYTES // 4):
         rest.append(part)
-        if sum(p.column("text").nbytes for p in rest) >= SHARD_BYTES:
+        if sum(pc.sum(pc.binary_length(p.column("text"))).as_py() or 0 for p in rest) >= SHARD_BYTES:
             if full:
                 yield Words(pa.concat_batches(full))
             full, rest = rest, []
