@@ -177,6 +177,20 @@ def ultimate_owners(spark: SparkSession, tables_dir: str, month: str = DEFAULT_M
     return O.ultimate_owners(edges)
 
 
+def foreign_ownership_chains(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Companies with a foreign partner, their own or one of the companies that own them."""
+    ctx.ensure_checkpoint_dir(spark)
+    partners = ctx.silver_partners_view(spark, tables_dir)
+    in_month = F.col("data_origem_arquivo") == F.lit(month).cast("date")
+    foreign = partners.where(in_month & (F.col("documento_socio") == L.FOREIGN_DOCUMENT)).select("cnpj")
+    return O.foreign_chains(O.ownership_edges(partners, month), foreign)
+
+
+def link_company_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that are partners elsewhere, linked to their own registry record by document or name."""
+    return O.link_owners(ctx.silver_companies_view(spark, tables_dir), ctx.silver_partners_view(spark, tables_dir))
+
+
 def partner_age_bands(spark: SparkSession, tables_dir: str, as_of: str = ctx.DEFAULT_AS_OF) -> DataFrame:
     """Partners per snapshot month and age band."""
     return R.partner_age_bands(ctx.partner_lines(spark, tables_dir), as_of)

@@ -42,11 +42,10 @@ def stream_partner_counts_from_landing(
     as_of: str = ctx.DEFAULT_AS_OF,
     files_per_batch: int = 1,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running partner rows and named partners per company and month from landed partner files."""
     table = f"{lake_dir}/partner_counts"
     checkpoint = f"{lake_dir}/_checkpoints/partner_counts"
     source = SL.stream_lines(spark, landing_dir, fmt="text", token=L.PARTNERS_TOKEN, max_files=files_per_batch)
-    SL.stream_partner_counts(spark, source, table, checkpoint, as_of, available_now, state_partitions)
+    SL.stream_partner_counts(spark, source, table, checkpoint, as_of, available_now)
     return SL.read_partner_counts(spark, table)

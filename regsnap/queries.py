@@ -6,7 +6,7 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame; see
 
 from __future__ import annotations
 
-from regsnap.plans import audit_jobs, gold_jobs, ingest_jobs, report_jobs, silver_jobs, table_jobs
+from regsnap.plans import audit_jobs, gold_jobs, ingest_jobs, report_jobs, search_jobs, silver_jobs, table_jobs
 
 QUERIES = {
     "audit_leading_space": audit_jobs.audit_leading_space,
@@ -50,6 +50,9 @@ QUERIES = {
     "cross_shard_partners": report_jobs.cross_shard_partners,
     "corporate_groups": report_jobs.corporate_groups,
     "ultimate_owners": report_jobs.ultimate_owners,
+    "foreign_ownership_chains": report_jobs.foreign_ownership_chains,
+    "link_company_owners": report_jobs.link_company_owners,
+    "search_registry": search_jobs.search_registry,
     "company_profiles": report_jobs.company_profiles,
     "establishment_history": report_jobs.establishment_history,
     "resolve_persons": report_jobs.resolve_persons,

@@ -116,3 +116,53 @@ def test_long_chain_with_falling_keys_takes_few_steps(spark, monkeypatch):
     rows = O.connected_groups(edges).collect()
     assert len(rows) == n and {(r.group_id, r.group_size) for r in rows} == {(1, n)}
     assert len(steps) <= 14
+
+
+def test_foreign_chains_match_brute_force(spark):
+    foreign = [4, 13, 2, 51, 60]
+    got = {r.cnpj: (r.depth, r.foreign_company) for r in O.foreign_chains(
+        edges_df(spark), spark.createDataFrame([(c,) for c in [*foreign, 4, None]], "cnpj bigint")
+    ).collect()}
+    owned = {}
+    for a, b in EDGES:
+        owned.setdefault(b, set()).add(a)
+    ways = {}
+    for top in foreign:
+        depth, queue = {top: 0}, deque([top])
+        while queue:
+            n = queue.popleft()
+            for m in owned.get(n, ()):
+                if m not in depth:
+                    depth[m] = depth[n] + 1
+                    queue.append(m)
+        for node, d in depth.items():
+            ways.setdefault(node, []).append((d, top))
+    assert got == {node: min(found) for node, found in ways.items()}
+    assert got[1] == (1, 2) and got[10] == (3, 13) and got[60] == (0, 60)
+
+
+def test_owners_are_linked_by_document_then_name(spark):
+    companies = spark.createDataFrame(
+        [(7, "Açaí Ltda"), (7, "Acai Norte"), (8, "DUAS SA"), (9, "duas s.a."), (10, None)], "cnpj bigint, razao_social string"
+    )
+    # Made-up partner rows: company, type, document, name.
+    rows = [
+        (1, 1, "00000007000199  ", "ACAI LTDA"),
+        (2, 1, "00000007000199", "Outra"),
+        (1, 1, "00000010000100", None),
+        (1, 1, "99999999000199", "acai norte"),
+        (3, 1, "99999999000199", "acai norte"),
+        (1, 1, None, "Duas S/A"),
+        (1, 1, None, "..."),
+        (1, 2, None, "Ana"),
+    ]
+    partners = spark.createDataFrame(rows, "cnpj bigint, tipo_socio int, documento_socio string, nome_socio string")
+    got = {r[:2]: r[2:] for r in map(tuple, O.link_owners(companies, partners).collect())}
+    assert got == {
+        ("00000007000199  ", "ACAI LTDA"): (7, "document", True, 1),
+        ("00000007000199", "Outra"): (7, "document", False, 1),
+        ("00000010000100", None): (10, "document", False, 1),
+        ("99999999000199", "acai norte"): (7, "name", None, 2),
+        (None, "Duas S/A"): (None, "ambiguous", None, 1),
+        (None, "..."): (None, "none", None, 1),
+    }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regsnap.operators import persons
 from regsnap.plans import context as ctx
 from regsnap.plans import table_jobs
+from regsnap.sources import tables as io
 from tests.frames import spark_rows
 
 
@@ -85,4 +86,4 @@ def test_tenures_take_files_in_any_order(spark, odd_dir):
     table_jobs.write_tenures(spark, lines, f"{root}/whole")
     parts = spark_rows(table_jobs.read_tenures(spark, f"{root}/parts"))
     assert parts and parts == spark_rows(table_jobs.read_tenures(spark, f"{root}/whole"))
-    assert len(table_jobs._versions(spark, f"{root}/parts/tenures")) == 2
+    assert len(io.complete_versions(spark, f"{root}/parts/tenures")) == 2

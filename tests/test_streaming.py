@@ -134,3 +134,29 @@ def test_landing_folder_jobs_resume_as_files_arrive(spark):
         .agg(F.count(F.lit(1)).alias("partner_rows"), F.count_distinct("nome_socio").alias("named_partners"))
     )
     assert rows_of(counts) == expected
+
+
+def test_running_totals_stay_right_through_compaction_and_replays(spark):
+    totals = SL.RunningTotals(tempfile.mkdtemp(prefix="totals-", dir="/tmp"), ("k",), {"rows": F.sum}, compact_every=2)
+    batches = [spark.createDataFrame([(k, 1) for k in keys], "k string, rows bigint") for keys in ("aab", "bc", "a", "cc", "d")]
+    for i, batch in enumerate(batches):
+        totals.add(batch, i)
+        totals.add(batch, i)  # replayed after a failure
+    assert {r.k: r.rows for r in totals.read(spark).collect()} == {"a": 3, "b": 2, "c": 3, "d": 1}
+
+
+def test_month_readiness_tells_missing_and_late_files(spark):
+    t = dt.datetime
+    schema = "source_file string, line_no bigint, landed_at timestamp, line string"
+    # Made-up landings: October complete, November's partners late, December's missing, January's just awaited.
+    companies = [("2024-10", t(2024, 10, 9)), ("2024-11", t(2024, 11, 9)), ("2024-12", t(2024, 12, 9)), ("2025-01", t(2025, 1, 9))]
+    partners = [("2024-10", t(2024, 11, 8)), ("2024-11", t(2025, 1, 12))]
+    run = tempfile.mkdtemp(prefix="ready-", dir="/tmp")
+    for kind, landed in (("EMPRECSV", companies), ("SOCIOCSV", partners)):
+        rows = [(f"l/E0003.{kind}_{month}.csv", 1, at, "") for month, at in landed]
+        spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{run}/{kind}")
+    for _ in range(2):
+        sources = [SL.stream_lines(spark, f"{run}/{kind}") for kind in ("EMPRECSV", "SOCIOCSV")]
+        SL.stream_month_readiness(spark, *sources, f"{run}/table", f"{run}/checkpoint")
+    found = {(str(r.data_origem_arquivo)[:7], r.shard): r.status for r in SL.read_month_readiness(spark, f"{run}/table").collect()}
+    assert found == {("2024-10", 3): "ready", ("2024-11", 3): "late", ("2024-12", 3): "overdue", ("2025-01", 3): "waiting"}

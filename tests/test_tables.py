@@ -125,6 +125,27 @@ def test_current_state_merge_is_order_insensitive_and_idempotent(spark, sf_small
     deduped.unpersist()
 
 
+def test_merge_rewrites_only_changed_buckets_and_survives_a_stop(spark, sf_small, monkeypatch):
+    deduped = H.dedupe_snapshot_rows(ctx.company_lines(spark, sf_small), ctx.DEFAULT_AS_OF).cache()
+    table = tempfile.mkdtemp(prefix="current-", dir="/tmp") + "/current"
+    one = deduped.agg(F.min("cnpj")).first()[0]
+    first_month = deduped.agg(F.min("data_origem_arquivo")).first()[0]
+    later = F.col("data_origem_arquivo") > F.lit(first_month)
+    assert len(table_jobs.merge_into_current(spark, table, deduped.where(later))) > 1
+    assert table_jobs.merge_into_current(spark, table, deduped.where(later)) == []
+    # A made-up late row of one company changes its bucket only.
+    late = deduped.where((F.col("cnpj") == one) & later).withColumn("data_origem_arquivo", F.lit("2020-01-01").cast("date"))
+    swap = table_jobs._swap_in_pending
+    monkeypatch.setattr(table_jobs, "_swap_in_pending", lambda *_: None)  # stopped before the swap
+    assert len(table_jobs.merge_into_current(spark, table, late.limit(1))) == 1
+    expected = rows_of(H.merge_current(None, deduped.where(later).unionByName(late.limit(1))))
+    assert rows_of(table_jobs.read_current(spark, table)) == expected
+    monkeypatch.setattr(table_jobs, "_swap_in_pending", swap)
+    assert table_jobs.merge_into_current(spark, table, deduped.where(later)) == []
+    assert rows_of(table_jobs.read_current(spark, table)) == expected
+    deduped.unpersist()
+
+
 def test_export_tables_counts(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="export-", dir="/tmp")
     out = {r.table_name: r.rows for r in table_jobs.export_tables(spark, sf_small, url=jdbc.default_url(folder)).collect()}
