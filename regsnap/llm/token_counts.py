@@ -1,16 +1,18 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text is cut at white space into leaves of a few hundred characters, over
-which a binary tree keeps the sums of characters and tokens.  An edit is
-located by the character sums.  Only the leaves it touches are encoded
-again, with the next one if the edit took away the white space between
-them, and the sums on the way to the root are updated.
+A text is cut into leaves of a few hundred characters, at places where the
+tokenizer parts it anyway.  A binary tree over them keeps the sums of
+characters and tokens.  An edit is located by the character sums.  Only the
+leaves it touches are encoded again, with the one before or after if the
+text can no longer be cut between them, and the sums on the way to the root
+are updated.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,20 @@ from pyspark.sql import functions as F
 from regsnap.llm.encoding import Encoder, encoder
 
 LEAF_CHARS = 256
-SPACE = re.compile("[ \t\n]")
+AFTER_SPACE = re.compile("(?<=[ \t\n])")
+#: Byte-level tokenizers keep a space with the word behind it, and never join it to the one before.
+BEFORE_SPACE = re.compile(r"(?<=\w)(?= \w)")
+NOWHERE = re.compile(r"(?!)")
+
+
+@lru_cache(maxsize=1)
+def cuts(encode: Encoder) -> re.Pattern[str]:
+    """Where a text can be cut so that its parts have the same tokens alone as together."""
+    if encode.by_word:
+        return AFTER_SPACE
+    parts = ["It's 42", " red-hot things", " Ab  c1\n\nde", " f.", " ghi"]
+    alone = [encode.encode(part) for part in parts]
+    return BEFORE_SPACE if encode.encode("".join(parts)) == b"".join(alone) else NOWHERE
 
 
 class TokenTree:
@@ -30,10 +45,10 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, encode: Encoder) -> TokenTree:
-        leaves, at = [], 0
+        leaves, at, cut = [], 0, cuts(encode)
         while at < len(text):
-            end = SPACE.search(text, at + LEAF_CHARS) if encode.by_word else None
-            leaves.append(text[at : end.end() if end else len(text)])
+            end = cut.search(text, at + LEAF_CHARS)
+            leaves.append(text[at : end.start() if end else len(text)])
             at += len(leaves[-1])
         size = 1 << max(0, len(leaves) - 1).bit_length()
         tree = cls([0] * 2 * size, [0] * 2 * size)
@@ -69,8 +84,11 @@ class TokenTree:
         first, left = self._leaf_at(start)
         last, right = self._leaf_at(start + length)
         right += self.chars[last] + len(new) - length
-        text = text[:start] + new + text[start + length :]
-        while right < len(text) and (right == left or not SPACE.match(text[right - 1])):
+        text, cut = text[:start] + new + text[start + length :], cuts(encode)
+        while 0 < left < len(text) and not cut.match(text, left):
+            first -= 1
+            left -= self.chars[first]
+        while right < len(text) and (right == left or not cut.match(text, right)):
             last += 1
             right += self.chars[last]
         for i in range(first + 1, last + 1):
