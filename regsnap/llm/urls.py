@@ -2,35 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import zlib
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled URLs to learn from: hosts and paths of spam and scam pages, and of ordinary ones.
-BLOCKED_URLS = """
-www.casino-bonus.example/play mega-casino.example/slots online-poker-win.example/en/12 football-bets.example/odds
-sports-betting-tips.example/en bets-live.example/win jackpot-slots.example/spin win-big-lottery.example/claim
-diet-pills-online.example/buy buy-viagra-cheap.example/en/99 discount-pharmacy-pills.example/order pills-store.example/de/4
-adult-xxx-videos.example/watch free-porn-tube.example/en hot-singles-dating.example/chat escort-girls.example/city
-payday-loans-fast.example/apply quick-cash-loan.example/now bad-credit-loans.example/fr/7 get-rich-quick.example/join
-replica-watches-cheap.example/shop fake-designer-bags.example/sale cracked-software-free.example/download warez-torrents.example/get
-free-iphone-winner.example/prize claim-your-prize.example/winner miracle-weight-loss.example/buy crypto-double-profit.example/invest
-ad-tracking.example/click banner-ads.example/pixel/track adult-live-cams.example/en popup-ads-network.example/redirect
-""".split()
-ALLOWED_URLS = """
-www.city-library.example/catalogue news.example/en/2024/election blog.travel-notes.example/fr/4163 docs.software.example/guide
-www.university.example/research/papers museum.example/de/5989 m.weather.example/en/873 recipes.example/en/482/bread
-www.football-club.example/results history-society.example/articles/77 shop.garden-tools.example/en/1291 forum.bicycles.example/topic/9
-www.national-park.example/visit schools.example/es/310 radio.example/programme/42 health-advice.example/en/sleep
-m.local-news.example/de/1373 music-lessons.example/piano www.city-council.example/meetings/minutes science.example/fr/7376
-orchestra.example/concerts/spring bakery.example/about gardeners.example/tips/roses www.hiking-club.example/routes/12
-books.example/authors/b www.railway.example/timetable kitchen.example/es/88 photos.example/en/4169/landscape
-archive.example/letters/1911 www.theater.example/season chess.example/openings www.fire-brigade.example/contact
-""".split()
 BUCKETS = 1 << 16
 #: Log-odds of a URL with nothing known in it: most URLs are fine.
 BIAS = -0.5
@@ -80,10 +61,11 @@ def probability(index: np.ndarray, weights: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-np.clip(weights[index].sum() / np.sqrt(max(len(index), 1)) + BIAS, -30, 30))))
 
 
-def seed_urls() -> list[tuple[str, str, int]]:
-    """The labelled URLs of this module, the two classes in turn."""
-    rows = [(u, y) for pair in zip(BLOCKED_URLS, ALLOWED_URLS, strict=True) for u, y in zip(pair, (1, 0), strict=True)]
-    return [(u.partition("/")[0], "/" + u.partition("/")[2], y) for u, y in rows]
+def labelled_urls() -> list[tuple[str, str, int]]:
+    """The made-up labelled URLs of ``labelled_urls.csv`` as ``(host, path, blocked)`` rows, in an order that mixes the classes."""
+    rows = csv.DictReader(files("regsnap.llm").joinpath("labelled_urls.csv").read_text("utf-8").splitlines())
+    parted = [(*r["url"].partition("://")[2].partition("/")[::2], int(r["blocked"])) for r in rows]
+    return sorted(((host, "/" + path, y) for host, path, y in parted), key=lambda r: zlib.crc32(r[0].encode()))
 
 
 def judge_urls(
@@ -96,11 +78,11 @@ def judge_urls(
 
     ``verdict`` is ``allow`` or ``block``: that of the longest of ``rules``
     that fits, else the regression's, which blocks from a ``score`` of
-    ``0.5``.  It is fitted on the small list ``labelled`` (host, path, 1 for blocked), by
-    default this module's.  Null and malformed URLs have an empty host and
+    ``0.5``.  It is fitted on the small table ``labelled`` (host, path, 1 for blocked), by
+    default that of ``labelled_urls``.  Null and malformed URLs have an empty host and
     path and are allowed.  Only the id and ``url`` are read.
     """
-    weights = fit(seed_urls() if labelled is None else labelled)
+    weights = fit(labelled_urls() if labelled is None else labelled)
     host, path = url_parts(F.col("url"))
     parted = pages.select(id_col, host.alias("host"), path.alias("path"))
 

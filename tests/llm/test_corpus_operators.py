@@ -237,6 +237,16 @@ def test_counts_follow_edits(name):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encode._whole(text)))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_an_edit_encodes_a_small_part_of_a_long_text(name):
+    encode, rng, text = Encoder(queries.tokenizer_path(name)), random.Random(4), prose(4, 5000)
+    tree = TokenTree.of(text, encode)
+    for _ in range(20):
+        text, encoded = tree.edit(text, rng.randrange(len(text)), rng.choice([0, 1, 7]), rng.choice(["", " ", "It's", " a b"]), encode)
+        assert encoded < 1000
+    assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encode._whole(text)))
+
+
 def test_edits_apply_to_rows(spark):
     edits = F.expr("if(doc_id = 1, null, array(struct(0 as start, 3 as length, 'new words' as replacement)))")
     trees = with_token_trees(docs(spark, ODD), queries.tokenizer_path()).withColumn("edits", edits)
@@ -262,6 +272,16 @@ def test_top_k_matches_all_products(spark):
     assert topk.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_couples_of_centers_that_cannot_win_are_never_sent(spark):
+    rng = np.random.default_rng(6)
+    clusters = np.eye(12, dtype=int) * 900
+    points = [(i, (clusters[i % 12] + rng.integers(-20, 20, 12)).tolist()) for i in range(2400)]
+    df = spark.createDataFrame(points, "vec_id bigint, vector array<bigint>")
+    vectors, asked = topk.deal(df, 2400, 12, 150), topk.deal(df.where("vec_id % 7 = 0"), 343, 12, 20)
+    _, couples = topk.promising_couples(asked, vectors, 10)
+    assert 0 < len(couples) < len(vectors.centers) * len(asked.centers) / 4
+
+
 def test_urls_follow_rules_then_the_model(spark):
     rows = ["https://WWW.a.Net/x?q", "http://a.net", "ftp://example.net/en/1", "http://b.org/fr/#x", "no url", None, "",
             "http://casino-slots.example.org/win", "http://www.town-library.example.org/en/12", "x://h/a?b://c.net/"]
@@ -274,6 +294,15 @@ def test_urls_follow_rules_then_the_model(spark):
     assert [g[3] for g in got[7:9]] == ["block", "allow"] and got[9][:2] == ("h", "/a")
 
 
+def test_url_model_holds_on_urls_it_did_not_learn_from():
+    rows, right = urls.labelled_urls(), 0
+    for fold_ in range(4):
+        weights = urls.fit([r for i, r in enumerate(rows) if i % 4 != fold_])
+        held_out = [r for i, r in enumerate(rows) if i % 4 == fold_]
+        right += sum((urls.probability(urls.grams(h, p), weights) >= 0.5) == y for h, p, y in held_out)
+    assert right / len(rows) > 0.75
+
+
 def test_licences_are_found_in_any_form(spark):
     mit = dict(licences.LICENCES[:1])["MIT"]
     texts = [None, "", mit, "Copyright (c) 2020 Someone\n\n" + mit.lower().replace(" ", "\n  "), mit + " more",
