@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from regsnap.llm import collocations
@@ -71,3 +74,18 @@ def test_a_full_table_changes_nothing(spark):
 
 def test_no_texts_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_a_shard_is_mined_in_little_memory():
+    """A full shard of made-up texts takes a few times its size, and its phrases are counted across slices."""
+    text = "in the long run we are all here again " * 1000
+    texts = [text] * (collocations.SHARD_BYTES // len(text) + 1)
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    (shard,) = collocations._shards(iter([batch]))
+    counts = np.concatenate([n for _, n in collocations._shard_counts(shard, range(1, 3), None)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Nine words, eight pairs inside a sentence and one from each to the next.
+    assert len(shard) > 1 and sorted(counts) == [999 * len(texts)] + [1000 * len(texts)] * 17
+    assert peak < 12 * collocations.SHARD_BYTES
