@@ -17,8 +17,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,17 @@ from regsnap.llm.encoding import BYTE_LETTERS
 
 #: Text in one chunk; a longer text is a chunk of its own.
 CHUNK_BYTES = 4 << 20
+#: Text that is aligned at once; what that takes is a large multiple of it.
+SLICE_BYTES = 512 << 10
+#: Words that are encoded at once.
+NEW_WORDS = 4096
 #: Long texts take a place in the state vector for each so many bytes, which keeps the number of steps low.
 LANE_BYTES = 1024
 #: Where a word is parted from the next by a space, neither tokenizer joins the two sides.
 CUT = re.compile(r"(?<=\S)(?= +[^ ])")
 LONG_WORD = 64
 SPACE = "▁"
+PAIR_COUNTS = pa.list_(pa.struct({"a": pa.int32(), "b": pa.int32(), "n": pa.int64()}))
 
 
 class PairEncoder:
@@ -65,13 +72,13 @@ class PairEncoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        ids_a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        ids_b = self.b.encode([w[1:] for w in new], num_threads=1)  # it puts the first space there itself
-        for word, a, b in zip(new, (x.ids for x in ids_a), ids_b, strict=True):
-            whole = word.encode()
-            same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-            self.known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+        for new in map(list, batched([w for w in words if w not in self.known], NEW_WORDS)):
+            ids_a = self.a.encode_batch_fast(new, add_special_tokens=False)
+            ids_b = self.b.encode([w[1:] for w in new], num_threads=1)  # it puts the first space there itself
+            for word, a, b in zip(new, (x.ids for x in ids_a), ids_b, strict=True):
+                whole = word.encode()
+                same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+                self.known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The A and B ids of each text behind a space; none for empty texts and those that don't decode to themselves."""
@@ -173,13 +180,45 @@ class Aligner:
         ]
 
 
+def _on_last_row(size: int, totals: dict[int, int]) -> pa.ListArray:
+    """A column of ``size`` rows that lists a chunk's pairs with their counts on its last row and is null before."""
+    pairs, counts = (np.fromiter(x, np.int64, len(totals)) for x in (totals.keys(), totals.values()))
+    listed = pa.StructArray.from_arrays(
+        [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(counts)], ["a", "b", "n"]
+    )
+    offsets = pa.array(np.append(np.zeros(size), len(listed)), pa.int32(), mask=np.arange(size + 1) < size - 1)
+    return pa.ListArray.from_arrays(offsets, listed)
+
+
+def _aligned_slices(align: Aligner, batch: pa.RecordBatch, chunk: int) -> Iterator[list[pa.Array]]:
+    """The columns of ``align_tokens`` for one chunk, a slice of it at a time; all slices number the chunk's pairs alike."""
+    places: dict[int, int] = {}
+    totals: Counter[int] = Counter()
+    left = batch.num_rows
+    for part in text_slices(iter([batch]), SLICE_BYTES):
+        found = align(part.column("text").to_pylist())
+        size = part.num_rows
+        left -= size
+        pairs = found["pairs"].tolist()
+        at = np.array([places.setdefault(p, len(places)) for p in pairs], np.int32)
+        totals.update(dict(zip(pairs, found["counts"].tolist(), strict=True)))
+        yield [
+            part.column("doc_id"),
+            *(pa.array(found[c], pa.int64()) for c in ("n_a", "n_b", "n_links")),
+            pa.array(found["groups"], pa.string()),
+            pa.array(np.full(size, chunk), pa.int64()),
+            pa.ListArray.from_arrays(np.append(0, np.cumsum(found["n_links"])).astype(np.int32), at[found["links"]]),
+            pa.nulls(size, PAIR_COUNTS) if left else _on_last_row(size, totals),
+        ]
+
+
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Every row of ``docs`` with its tokens by two tokenizers, cut into groups where tokens of both end.
 
     Returns ``doc_id``, ``n_a``, ``n_b`` (tokens), ``n_links`` (pairs of
     tokens that end at the same byte; each ends one group), ``groups`` (ids
     as ``a1,a2|b1;a3|b2,b3``), and what ``link_counts`` needs: ``chunk``,
-    ``links`` and, on the first row of each chunk, ``pairs``.  Texts are
+    ``links`` and, on the last row of each chunk, ``pairs``.  Texts are
     encoded behind a space, and names of special tokens inside them are plain
     text.  Null and empty texts, and texts that either tokenizer's tokens
     don't give back byte for byte, have no tokens and ``''`` as groups.
@@ -196,22 +235,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         align = Aligner(pair_encoder(path_a, path_b))
         first = TaskContext.get().partitionId() << 32
         for chunk, batch in enumerate(text_slices(batches, CHUNK_BYTES), first):
-            found = align(batch.column("text").to_pylist())
-            size = batch.num_rows
-            pairs = pa.StructArray.from_arrays(
-                [pa.array(found["pairs"] >> 32, pa.int32()), pa.array(found["pairs"] & 0xFFFFFFFF, pa.int32()), pa.array(found["counts"], pa.int64())],
-                ["a", "b", "n"],
-            )
-            first_only = pa.array(np.append(np.zeros(size), len(pairs)), pa.int32(), mask=np.arange(size + 1) % size > 0)
-            columns = [
-                batch.column("doc_id"),
-                *(pa.array(found[c], pa.int64()) for c in ("n_a", "n_b", "n_links")),
-                pa.array(found["groups"], pa.string()),
-                pa.array(np.full(size, chunk), pa.int64()),
-                pa.ListArray.from_arrays(np.append(0, np.cumsum(found["n_links"])).astype(np.int32), found["links"]),
-                pa.ListArray.from_arrays(first_only, pairs),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            for columns in _aligned_slices(align, batch, chunk):
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rows.mapInArrow(run, schema)
 

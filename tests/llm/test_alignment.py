@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -85,3 +87,21 @@ def test_words_are_encoded_once_and_forgotten():
     first = [x.tolist() for x in encoder.encode(["one two three"])[0]]
     encoder.encode(["four five six", "y" * 100])
     assert len(encoder.known) <= 4 and [x.tolist() for x in encoder.encode(["one two three"])[0]] == first
+
+
+def test_a_chunk_is_aligned_in_little_memory():
+    """Made-up texts of 3 MB that form one chunk: its slices share one list of pairs and are not held together."""
+    texts = ["long words and numbers, again and again " * 1000] * 75
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    align = alignment.Aligner(alignment.pair_encoder(*map(tokenizer_path, PATHS)))
+    rows, pairs, links = 0, [], Counter()
+    tracemalloc.start()
+    for columns in alignment._aligned_slices(align, batch, 7):
+        rows += len(columns[0])
+        pairs += [p for p in columns[-1].to_pylist() if p is not None]
+        links.update(dict(enumerate(np.bincount(columns[-2].flatten().to_numpy()).tolist())))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and len(pairs) == 1
+    assert [links[at] for at in range(len(pairs[0]))] == [p["n"] for p in pairs[0]]
+    assert peak < 40 << 20
