@@ -89,3 +89,28 @@ def test_a_shard_is_mined_in_little_memory():
     # Nine words, eight pairs inside a sentence and one from each to the next.
     assert len(shard) > 1 and sorted(counts) == [999 * len(texts)] + [1000 * len(texts)] * 17
     assert peak < 12 * collocations.SHARD_BYTES
+
+
+def test_shards_hand_on_rows_in_proportion_to_the_texts(spark):
+    """Five times as many made-up texts in five times as many shards give about five times as many rows."""
+    rng = random.Random(3)
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(200_000)]
+    rows = [(" ".join(words[i : i + 50]), "en") for i in range(0, len(words), 50)]
+
+    def handed_on(share: int, shards: int) -> int:
+        docs = spark.createDataFrame(rows[: len(rows) // share], "text string, lang string").repartition(shards)
+        return collocations._hash_counts(docs, range(1, 3)).count()
+
+    small, large = handed_on(5, 2), handed_on(1, 10)
+    assert 4 * small < large < 6 * small
+
+
+def test_longer_phrases_need_frequent_parts():
+    """Of made-up texts, only those phrases are looked for whose parts, one word shorter, are all known."""
+    words = collocations.Words(pa.RecordBatch.from_pydict({"text": ["a b c d. a b x"], "lang": ["en"]}))
+    hashes = {words.phrase(i, n): h for n, first, found in words.phrases(range(1, 4)) for i, h in zip(first, found, strict=True)}
+    table = np.zeros(1 << 20, np.uint64)
+    for known in ("a", "b", "c", "d", "a b", "b c"):
+        for bit in (int(hashes[known]) >> 38, int(hashes[known]) & ((1 << 26) - 1)):
+            table[bit >> 6] |= np.uint64(1 << (bit & 63))
+    assert [words.phrase(i, 3) for _, first, _ in words.phrases(range(3, 4), table) for i in first] == ["a b c"]
