gold_changes: read only the lines that a run's months need

Symptom: each of the six runs read both line tables twice in full, once to find the months with new files and once to count these months.
Evidence: over 2,482,780 lines the query read 35,982,879 rows, 29.8 million of them from the line tables; the filter on the landing day was a calculation that Parquet readers can't use to skip anything.
Fix: the days on which each month's files landed are listed once for all runs, and lines are filtered by plain landing times from the first of these days on, so readers skip files and row groups that landed before or after.
Effect: at 1 GB of input CPU 1013 -> 895 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.09 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3406 -> 3318 s, shuffle 8.56 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 29.97 -> 12.53 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 992 -> 1228 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.09 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -13,6 +13,7 @@ from regsnap import layouts as L
 from regsnap.functions import fields as fx
 from regsnap.operators import gold_upkeep as U
 from regsnap.operators import silver as S
+from regsnap.operators.frames import reuse
 from regsnap.plans import context as ctx
 from regsnap.sources import tables as io
 
@@ -38,17 +39,34 @@ def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return io.read_lake_table(spark, path, schema) if io.path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _landed(lines: DataFrame, until: str, after: dt.date | None = None) -> DataFrame:
-    day = fx.utc_date("landed_at")
-    found = lines.where(day <= F.lit(until).cast("date"))
-    return found if after is None else found.where(day > F.lit(after))
+def _midnight(day: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+
+
+def _landed(lines: DataFrame, first: dt.date, until: str) -> DataFrame:
+    """Lines that landed from one day to another (UTC).
+
+    The landing times are compared as they are stored, so that readers can
+    skip files and row groups that landed before or after.
+    """
+    landed, last = F.col("landed_at"), F.lit(until).cast("date")
+    return lines.where((landed >= _midnight(F.lit(first))) & (landed < _midnight(F.date_add(last, 1))))
+
+
+def landing_days(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """The days (UTC) on which lines of each snapshot month landed: ``(month, day)``."""
+    files = [lines.select("source_file", fx.utc_date("landed_at").alias("day")) for lines in (companies, partners)]
+    by_file = files[0].union(files[1]).distinct()
+    return by_file.select(fx.file_month("source_file").alias("month"), "day").distinct()
 
 
 def _in_months(months: list[dt.date]) -> Column:
     return fx.file_month("source_file").isin(*months)
 
 
-def update_gold(spark: SparkSession, companies: DataFrame, partners: DataFrame, folder: str, run_date: str) -> list[dt.date]:
+def update_gold(
+    spark: SparkSession, companies: DataFrame, partners: DataFrame, folder: str, run_date: str, days: DataFrame | None = None
+) -> list[dt.date]:
     """Bring the gold table below ``folder`` up to a date, and write what changed.
 
     ``companies`` and ``partners`` are landed lines.  Only the months of lines
@@ -56,18 +74,24 @@ def update_gold(spark: SparkSession, companies: DataFrame, partners: DataFrame,
     months counted are returned.  ``facts`` is replaced by month, and each run
     has its own partition ``run_date`` of ``changes`` and ``gold``, written in
     this order.  A run that stopped, or that is repeated, starts from the run
-    before it and ends in the same tables.
+    before it and ends in the same tables.  ``days`` are the ``landing_days``
+    of the lines, for callers that update more than once from the same lines.
     """
     runs = _table(spark, f"{folder}/gold", GOLD_VERSIONS_SCHEMA)
-    last = runs.where(F.col("run_date") < F.lit(run_date).cast("date")).agg(F.max("run_date")).first()[0]
-    files = [_landed(lines, run_date, last).select(fx.file_month("source_file").alias("month")) for lines in (companies, partners)]
-    months = sorted(r.month for r in files[0].union(files[1]).distinct().collect() if r.month is not None)
+    until = F.lit(run_date).cast("date")
+    last = runs.where(F.col("run_date") < until).agg(F.max("run_date")).first()[0]
+    days = landing_days(companies, partners) if days is None else days
+    by_month = days.where(F.col("month").isNotNull() & (F.col("day") <= until)).groupBy("month")
+    landed = by_month.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    touched = (landed if last is None else landed.where(F.col("last_day") > F.lit(last))).collect()
+    months = sorted(r.month for r in touched)
     if months:
-        sizes, members = (_landed(lines, run_date).where(_in_months(months)) for lines in (companies, partners))
+        first = min(r.first_day for r in touched)
+        sizes, members = (_landed(lines, first, run_date).where(_in_months(months)) for lines in (companies, partners))
         io.write_months(
             U.company_facts(S.parse_companies(sizes, run_date), S.parse_partners(members, run_date)), f"{folder}/facts"
         )
-    stamp = F.lit(run_date).cast("date").alias("run_date")
+    stamp = until.alias("run_date")
     gold = U.gold_from_facts(_table(spark, f"{folder}/facts", FACTS_SCHEMA), run_date)
     changes = U.changed_companies(runs.where(F.col("run_date").eqNullSafe(F.lit(last))), gold)
     io.write_months(changes.select(stamp, "*"), f"{folder}/changes", "run_date")
@@ -82,6 +106,7 @@ def gold_changes(spark: SparkSession, tables_dir: str, run_dates: tuple[str, ...
     """
     folder = f"{ctx.job_dir(spark, tables_dir, 'gold_changes')}/run-{uuid.uuid4().hex[:12]}"
     companies, partners = ctx.company_lines(spark, tables_dir), ctx.partner_lines(spark, tables_dir)
+    days = reuse(landing_days(companies, partners))
     for run_date in run_dates:
-        update_gold(spark, companies, partners, folder, run_date)
+        update_gold(spark, companies, partners, folder, run_date, days)
     return io.read_lake_table(spark, f"{folder}/changes", CHANGES_SCHEMA)
